@@ -9,10 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from folio import schemas
 from folio.operators import analyses as A
 from folio.operators import browse as B
+from folio.operators import integrity as I
+from folio.operators import reports as R
+from folio.operators import search as S
 from folio.operators import summaries as M
+from folio.sources import storage
+from folio.sources.catalog_io import catalog_sql as run_catalog_sql
 from folio.sources.catalog_io import read_catalog
+from folio.sources.catalog_io import write_catalog as write_catalog_tables
+
+# Default statement for the SQL job: books per publication year.
+BOOKS_PER_YEAR_SQL = (
+    "SELECT publication_year, COUNT(*) AS book_count FROM books GROUP BY publication_year"
+)
 
 
 def format_share(spark: SparkSession, path: str) -> DataFrame:
@@ -171,3 +183,93 @@ def best_rated_large_publishers_summary(spark: SparkSession, path: str) -> DataF
 
 def pages_by_format_share(spark: SparkSession, path: str) -> DataFrame:
     return M.pages_by_format_share(pages_by_format(spark, path))
+
+
+# Reports, checks and search over the stored catalog.
+
+
+def publisher_trends(spark: SparkSession, path: str) -> DataFrame:
+    return R.publisher_trends(read_catalog(spark, path))
+
+
+def price_histogram(spark: SparkSession, path: str, width=10) -> DataFrame:
+    return R.price_histogram(read_catalog(spark, path), width)
+
+
+def page_histogram(spark: SparkSession, path: str, width: int = 100) -> DataFrame:
+    return R.page_histogram(read_catalog(spark, path), width)
+
+
+def price_by_category(spark: SparkSession, path: str) -> DataFrame:
+    return R.price_by_category(read_catalog(spark, path))
+
+
+def language_share(spark: SparkSession, path: str) -> DataFrame:
+    return R.language_share(read_catalog(spark, path))
+
+
+def price_percentiles(spark: SparkSession, path: str) -> DataFrame:
+    return R.price_percentiles(read_catalog(spark, path))
+
+
+def approx_category_authors(spark: SparkSession, path: str) -> DataFrame:
+    return R.approx_category_authors(read_catalog(spark, path))
+
+
+def isbn_check(spark: SparkSession, path: str) -> DataFrame:
+    return I.isbn_check(read_catalog(spark, path))
+
+
+def isbn_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    return I.isbn_conflicts(read_catalog(spark, path))
+
+
+def check_catalog(spark: SparkSession, path: str) -> DataFrame:
+    return I.check_catalog(read_catalog(spark, path))
+
+
+def search_text(spark: SparkSession, path: str, terms=("python",)) -> DataFrame:
+    return S.search_text(read_catalog(spark, path), terms)
+
+
+def filter_books(spark: SparkSession, path: str, **conditions) -> DataFrame:
+    return S.filter_books(read_catalog(spark, path), **conditions)
+
+
+def duplicate_editions(spark: SparkSession, path: str) -> DataFrame:
+    cat = read_catalog(spark, path)
+    return S.duplicate_editions(cat.books, cat.book_authors)
+
+
+def write_catalog(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Copy the catalog at ``path`` to ``target`` as a new committed version; rows written per table."""
+    target = target or storage.scratch_path(spark, "catalog")
+    return write_catalog_tables(spark, read_catalog(spark, path), target)
+
+
+def catalog_sql(spark: SparkSession, path: str, text: str = BOOKS_PER_YEAR_SQL, args: dict | None = None) -> DataFrame:
+    """Any SQL statement over the seven catalog tables, in Spark's dialect."""
+    return run_catalog_sql(spark, read_catalog(spark, path), text, args)
+
+
+# Search log jobs: the log sits beside the catalog tables.
+
+
+def _log(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.KEYWORD_QUERIES).parquet(f"{path}/keyword_queries.parquet")
+
+
+def batch_keyword_search(spark: SparkSession, path: str) -> DataFrame:
+    return S.batch_keyword_search(read_catalog(spark, path).books, _log(spark, path))
+
+
+def batch_regex_search(spark: SparkSession, path: str) -> DataFrame:
+    return S.batch_regex_search(read_catalog(spark, path).books, _log(spark, path))
+
+
+def keyword_popularity(spark: SparkSession, path: str, top: int = 10) -> DataFrame:
+    return S.keyword_popularity(_log(spark, path), top)
+
+
+def approx_top_keywords(spark: SparkSession, path: str, k: int = 20) -> DataFrame:
+    return S.top_keywords(_log(spark, path), k)
