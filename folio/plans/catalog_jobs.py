@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from folio import schemas
 from folio.operators import analyses as A
 from folio.operators import browse as B
+from folio.operators import classify as C
+from folio.operators import graph as G
 from folio.operators import integrity as I
 from folio.operators import reports as R
 from folio.operators import search as S
+from folio.operators import similarity as SIM
 from folio.operators import summaries as M
 from folio.sources import storage
 from folio.sources.catalog_io import catalog_sql as run_catalog_sql
@@ -273,3 +276,22 @@ def keyword_popularity(spark: SparkSession, path: str, top: int = 10) -> DataFra
 
 def approx_top_keywords(spark: SparkSession, path: str, k: int = 20) -> DataFrame:
     return S.top_keywords(_log(spark, path), k)
+
+
+def similar_descriptions(spark: SparkSession, path: str, threshold: float = 0.8) -> DataFrame:
+    return SIM.similar_descriptions(read_catalog(spark, path).books, threshold)
+
+
+def coauthor_components(spark: SparkSession, path: str) -> DataFrame:
+    return G.coauthor_components(read_catalog(spark, path).book_authors)
+
+
+def category_classifier(spark: SparkSession, path: str) -> DataFrame:
+    cat = read_catalog(spark, path)
+    return C.category_classifier(cat.books, cat.book_categories)
+
+
+def classifier_holdout_accuracy(spark: SparkSession, path: str) -> DataFrame:
+    """Held-out accuracy of the category classifier (train on ids ending in a letter, '-' or '_')."""
+    cat = read_catalog(spark, path)
+    return C.holdout_accuracy(cat.books, cat.book_categories)
