@@ -236,10 +236,15 @@ PARSED_COLUMNS = ["search_ord", "start_index", "item_pos"] + BOOK_COLUMNS + ["pu
 LIST_COLUMNS = ["author_list", "category_list", "identifier_list"]
 
 
-def parse(validated: DataFrame) -> DataFrame:
-    """Valid items as flat book rows, keeping the raw author, category and identifier lists."""
+def parse(validated: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Valid items as flat book rows, keeping the raw author, category and identifier lists.
+
+    ``keep`` names extra input columns to carry along.
+    """
     valid = validated.where(F.col("reject_reason").isNull())
-    return valid.select("load_id", "search_ord", "search_key", "start_index", "item_pos", *parse_columns(F.col("v")))
+    return valid.select(
+        "load_id", "search_ord", "search_key", "start_index", "item_pos", *keep, *parse_columns(F.col("v"))
+    )
 
 
 def parse_items(validated: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from folio.operators import normalize as N
 from folio.operators import runs as R
 from folio.plans import load as L
 from folio.sources import storage
-from folio.sources.catalog_io import read_catalog
+from folio.sources.catalog_io import read_books
 from folio.sources.pages import plan_pages as _plan_pages
 from folio.sources.pages import read_pages, read_topics, scan_item_variants
 from folio.sources.pages import scan_items as _scan_items
@@ -120,4 +120,4 @@ def latest_versions(spark: SparkSession, path: str, through_load: int = 3) -> Da
 
 def read_catalog_books(spark: SparkSession, path: str) -> DataFrame:
     """The stored books table with all 24 columns, after checking all seven schemas."""
-    return read_catalog(spark, path).books
+    return read_books(spark, path)

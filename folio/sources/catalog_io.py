@@ -9,7 +9,7 @@ committed version, or the tables directly under the root when there is none.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,20 +19,35 @@ from folio import schemas
 from folio.sources import storage
 
 
-@dataclass(frozen=True)
 class Catalog:
-    """The seven catalog tables as DataFrames."""
+    """The seven catalog tables as DataFrames.
 
-    books: DataFrame
-    publishers: DataFrame
-    authors: DataFrame
-    categories: DataFrame
-    book_authors: DataFrame
-    book_categories: DataFrame
-    industry_identifiers: DataFrame
+    Tables are either given directly or read on first use through
+    ``loader``, so a query only reads (and checks) the tables it touches.
+    """
+
+    NAMES = tuple(schemas.CATALOG_TABLES)
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame) -> None:
+        unknown = set(frames) - set(self.NAMES)
+        if unknown:
+            raise TypeError(f"unknown catalog tables: {sorted(unknown)}")
+        self._loader = loader
+        self._frames = dict(frames)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in Catalog.NAMES:
+            frames = self.__dict__["_frames"]
+            if name not in frames:
+                loader = self.__dict__["_loader"]
+                if loader is None:
+                    raise AttributeError(f"catalog has no table {name}")
+                frames[name] = loader(name)
+            return frames[name]
+        raise AttributeError(name)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {n: getattr(self, n) for n in self.NAMES}
 
 
 class SchemaMismatch(ValueError):
@@ -76,14 +91,16 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
 
 
 def read_catalog(spark: SparkSession, root: str) -> Catalog:
-    """All seven tables of the catalog at ``root``, each checked against its schema."""
+    """The catalog at ``root``; each table is read and checked against its schema when first used."""
     base = resolve_root(spark, root)
-    return Catalog(**{n: read_table(spark, base, n) for n in schemas.CATALOG_TABLES})
+    return Catalog(loader=lambda name: read_table(spark, base, name))
 
 
 def read_books(spark: SparkSession, root: str) -> DataFrame:
     """The books table as stored, all 24 columns, after checking all seven schemas."""
-    return read_catalog(spark, root).books
+    cat = read_catalog(spark, root)
+    cat.tables()
+    return cat.books
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
