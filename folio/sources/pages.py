@@ -118,12 +118,16 @@ def effective_pages(pages: DataFrame, load_id: int) -> DataFrame:
 
     Among a page's attempts with status 200 whose body parses as a JSON
     object, the latest by ``fetched_at`` then ``fetch_id``; identical landed
-    copies collapse. The body is parsed once, into a VARIANT column ``doc``.
-    The rank-1 filter lets Spark limit each page's candidates before the
-    shuffle.
+    copies collapse. The body is parsed once, into a VARIANT column ``doc``,
+    after the one shuffle by page.
     """
+    candidates = pages.where(
+        (F.col("load_id") == load_id) & (F.col("http_status") == 200) & F.col("body").isNotNull()
+    )
+    # Shuffle raw copies by page first: parsing then runs in parallel per page,
+    # and the window below reuses this partitioning instead of shuffling again.
     ok = (
-        pages.where((F.col("load_id") == load_id) & (F.col("http_status") == 200) & F.col("body").isNotNull())
+        candidates.repartition("search_ord", "start_index")
         .select(
             "load_id", "fetch_id", "search_ord", "search_key", "start_index", "fetched_at",
             F.try_parse_json("body").alias("doc"), is_json_object_text(F.col("body")).alias("_obj"),
