@@ -59,14 +59,6 @@ def collated(c: str | Column) -> Column:
     return F.collate(col_(c), NAME_COLLATION)
 
 
-def desc_nulls_last(c: str | Column) -> Column:
-    return col_(c).desc_nulls_last()
-
-
-def unicode_lower(c: str | Column) -> Column:
-    return F.lower(col_(c))
-
-
 def words(c: str | Column) -> Column:
     """Words of a text: maximal runs of Unicode letters and digits, lower-cased.
 

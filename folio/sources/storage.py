@@ -68,9 +68,13 @@ def shared_dir(spark: SparkSession) -> str:
     since there every task sees the same disk. On a cluster the setting is
     required, because a machine-local folder would not survive executor loss.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if d:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(d)
+        return d
+    d = sc.getCheckpointDir()
     if d:
         return d
     if not spark.sparkContext.master.startswith("local"):

@@ -31,3 +31,14 @@ def test_matches_duckdb(spark, job, sql, folder):
     got = rows_of_spark(job(spark, path))
     want = rows_of_duck(duck(path), sql)
     assert same_multiset(got, want), diff(got, want)
+
+
+def test_plan_pages_matches_duckdb(spark):
+    from folio.plans import load_jobs as LJ
+    from folio.sources.pages import PLAN_PAGES_SQL
+
+    for folder in ("sf0.01", "odd"):
+        path = data_dir(folder)
+        got = rows_of_spark(LJ.plan_pages(spark, path))
+        want = rows_of_duck(duck(path), PLAN_PAGES_SQL)
+        assert same_multiset(got, want), diff(got, want)
