@@ -307,3 +307,38 @@ SELECT book_type, book_count,
             * 0.1 AS DECIMAL(4,1)) AS share_pct
 FROM q
 """
+
+
+AUTHOR_STREAKS_SUMMARY_SQL = """
+WITH ay AS (
+  SELECT DISTINCT ba.author_id, b.publication_year AS y
+  FROM book_authors ba JOIN books b ON ba.book_id = b.book_id
+  WHERE b.publication_year IS NOT NULL
+),
+q AS (
+  SELECT a.author_id, COUNT(*) AS consecutive_years
+  FROM ay JOIN authors a ON ay.author_id = a.author_id
+  WHERE EXISTS (SELECT 1 FROM ay p WHERE p.author_id = ay.author_id AND p.y = ay.y - 1)
+    AND EXISTS (SELECT 1 FROM ay n WHERE n.author_id = ay.author_id AND n.y = ay.y + 1)
+  GROUP BY a.author_id HAVING COUNT(*) >= 3
+)
+SELECT COUNT(*) AS n_authors, MAX(consecutive_years) AS max_consecutive_years FROM q HAVING COUNT(*) > 0
+"""
+
+RATING_OUTLIERS_SUMMARY_SQL = """
+WITH s AS (
+  SELECT AVG(CAST(averageRating AS DOUBLE)) AS mu, STDDEV_POP(CAST(averageRating AS DOUBLE)) AS sd
+  FROM books WHERE averageRating IS NOT NULL
+),
+q AS (
+  SELECT b.averageRating,
+         CAST(ROUND(CAST((CAST(b.averageRating AS DOUBLE) - s.mu) / s.sd AS DECIMAL(30,15)), 2) AS DECIMAL(10,2)) AS z
+  FROM books b, s
+  WHERE b.averageRating IS NOT NULL AND s.sd > 0 AND ABS(CAST(b.averageRating AS DOUBLE) - s.mu) > 2 * s.sd
+)
+SELECT arg_min(averageRating, (-ABS(z), averageRating)) AS extreme_rating,
+       arg_min(z, (-ABS(z), averageRating)) AS extreme_z,
+       COUNT(*) AS n_outliers,
+       CAST(((2 * SUM(CAST(ABS(z) * 100 AS BIGINT)) + COUNT(*)) // (2 * COUNT(*))) * 0.01 AS DECIMAL(10,2)) AS mean_abs_z
+FROM q HAVING COUNT(*) > 0
+"""

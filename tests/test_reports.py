@@ -42,3 +42,14 @@ def test_plan_pages_matches_duckdb(spark):
         got = rows_of_spark(LJ.plan_pages(spark, path))
         want = rows_of_duck(duck(path), PLAN_PAGES_SQL)
         assert same_multiset(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_missing_pages_matches_duckdb(spark, folder):
+    from folio.operators.runs import MISSING_PAGES_SQL
+    from folio.plans import load_jobs as LJ
+
+    path = data_dir(folder)
+    got = rows_of_spark(LJ.missing_pages(spark, path))
+    want = rows_of_duck(duck(path), MISSING_PAGES_SQL)
+    assert same_multiset(got, want), diff(got, want)
