@@ -98,3 +98,45 @@ def test_validate_and_dedupe_match_plain_python(spark, folder):
         assert got == sorted(rows)
         got_d = sorted(tuple(r) for r in LJ.dedupe_items(spark, path, load_id).collect())
         assert got_d == sorted(dedupe)
+
+
+def _fold(name):
+    import unicodedata
+
+    decomposed = unicodedata.normalize("NFD", name.casefold())
+    return "".join(c for c in decomposed if not unicodedata.combining(c))
+
+
+def _kept_items(path, load_id):
+    seen = {}
+    for (so, si), (_, r, doc) in sorted(_effective(path, load_id).items()):
+        items = doc.get("items")
+        if not isinstance(items, list):
+            continue
+        for pos, it in enumerate(items):
+            if _reason(it, r["search_key"]) is None and it["id"] not in seen:
+                seen[it["id"]] = (so, si, pos, it)
+    return sorted(seen.values(), key=lambda x: x[:3])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dimensions_match_plain_python(spark, folder):
+    path = data_dir(folder)
+    kept = _kept_items(path, 1)
+    pubs, auths = {}, {}
+    for so, si, pos, it in kept:
+        vi = it.get("volumeInfo") or {}
+        p = vi.get("publisher")
+        p = "Unknown" if p is None else p
+        if len(p) <= 255:
+            pubs.setdefault(_fold(p), p)
+        for a in vi.get("authors") or []:
+            if a and len(a) <= 255:
+                auths.setdefault(_fold(a), a)
+    got_p = [r.publisher_name for r in LJ.build_publishers(spark, path).orderBy("publisher_id").collect()]
+    got_a = [r.author_name for r in LJ.build_authors(spark, path).orderBy("author_id").collect()]
+    assert got_p == list(pubs.values())
+    assert got_a == list(auths.values())
+    n_links = sum(len({_fold(a) for a in ((it.get("volumeInfo") or {}).get("authors") or []) if a and len(a) <= 255})
+                  for *_, it in kept)
+    assert LJ.link_authors(spark, path).count() == n_links
