@@ -187,7 +187,8 @@ def _flag(v: Column, path: str) -> Column:
 
 
 def _money(v: Column, path: str, dtype: str) -> Column:
-    return F.round(_exact(v, path), 2).cast(dtype)
+    """Exact amount rounded half away from zero; never fails (validation rejects overflow first)."""
+    return F.round(_exact(v, path), 2).try_cast(dtype)
 
 
 def parse_columns(v: Column) -> list[Column]:
