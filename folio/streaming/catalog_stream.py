@@ -5,7 +5,7 @@ which copy of a page counts, and with it which copy of a volume arrives
 first. Each micro-batch therefore:
 
 1. stores its usable page copies (key and fetch rank only) and the valid,
-   parsed items they carry;
+   parsed items they carry, hash-partitioned by page and by volume;
 2. finds the volumes held by any stored copy of the pages it touched;
 3. recomputes only those volumes from the stored items of each page's
    current copy (latest ``fetched_at``, then ``fetch_id``): per run the first
@@ -31,7 +31,7 @@ from folio import schemas
 from folio.operators import clean as C
 from folio.plans.load import VERSION_COLUMNS
 from folio.sources.pages import is_json_object_text
-from folio.streaming.common import latest_per_key, read_batches, read_table_stream, write_batch
+from folio.streaming.common import batch_path, latest_per_key, read_batches, read_table_stream, write_batch
 
 PAGE = ["load_id", "search_ord", "start_index"]
 RANK = ["fetched_at", "fetch_id"]
@@ -92,28 +92,55 @@ def versions_of(items: DataFrame, copies: DataFrame) -> DataFrame:
     return newest.select("book_id", *[F.col(f"v.{c}").alias(c) for c in ["load_id", *payload]])
 
 
+def _bucket(cols: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+
+
+def _read_buckets(spark: SparkSession, out: str, name: str, schema: T.StructType, wanted: list[int]) -> DataFrame:
+    """Stored rows of ``name`` in the given hash buckets only (partition pruning)."""
+    full = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
+    return read_batches(spark, out, name, full).where(F.col("bucket").isin(wanted)).drop("batch", "bucket")
+
+
 def start(
     spark: SparkSession, source: str, out: str, checkpoint: str,
-    available_now: bool = True, max_files_per_trigger: int | None = None,
+    available_now: bool = True, max_files_per_trigger: int | None = None, buckets: int = 64,
 ) -> StreamingQuery:
-    """Start the stream over ``<source>/api_pages.parquet``; results go under ``out``."""
+    """Start the stream over ``<source>/api_pages.parquet``; results go under ``out``.
+
+    Stored copies and items are hash-partitioned into ``buckets`` by page and
+    by volume, so a micro-batch reads only the buckets its pages and volumes
+    fall in; only those bucket numbers (at most ``buckets`` integers) reach
+    the driver.
+    """
     pages = read_table_stream(
         spark, source, "api_pages", schemas.API_PAGES, max_files_per_trigger=max_files_per_trigger
     )
 
+    def buckets_of(df: DataFrame) -> list[int]:
+        return [r[0] for r in df.select("bucket").distinct().collect()]
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         copies = usable_copies(batch)
-        write_batch(copies.select(*[f.name for f in COPY.fields]), out, "copies", batch_id)
-        write_batch(valid_items(copies), out, "items", batch_id)
-        all_copies = read_batches(spark, out, "copies", COPY).drop("batch").dropDuplicates(["fetch_id"])
-        all_items = read_batches(spark, out, "items", ITEM).drop("batch").dropDuplicates(
-            ["fetch_id", "item_pos"])
-        touched = batch.select(*PAGE).distinct()
-        books = all_items.join(touched, PAGE, "left_semi").select("book_id").distinct()
-        mine = all_items.join(books, "book_id", "left_semi")
-        pages_of_mine = mine.select(*PAGE).distinct()
-        versions = versions_of(mine, all_copies.join(pages_of_mine, PAGE, "left_semi"))
-        out_rows = books.join(versions, "book_id", "left").select(
+        new_copies = copies.select(*[f.name for f in COPY.fields]).withColumn("bucket", _bucket(PAGE, buckets))
+        new_copies.write.mode("overwrite").partitionBy("bucket").parquet(batch_path(out, "copies", batch_id))
+        items = valid_items(copies)
+        by_page = items.withColumn("bucket", _bucket(PAGE, buckets))
+        by_page.write.mode("overwrite").partitionBy("bucket").parquet(batch_path(out, "items_by_page", batch_id))
+        by_book = items.withColumn("bucket", _bucket(["book_id"], buckets))
+        by_book.write.mode("overwrite").partitionBy("bucket").parquet(batch_path(out, "items_by_book", batch_id))
+
+        touched = batch.select(*PAGE).distinct().withColumn("bucket", _bucket(PAGE, buckets))
+        page_side = _read_buckets(spark, out, "items_by_page", ITEM, buckets_of(touched))
+        books = page_side.join(touched.drop("bucket"), PAGE, "left_semi").select("book_id").distinct()
+        books = books.withColumn("bucket", _bucket(["book_id"], buckets))
+        mine = _read_buckets(spark, out, "items_by_book", ITEM, buckets_of(books)).dropDuplicates(
+            ["fetch_id", "item_pos"]).join(books.drop("bucket"), "book_id", "left_semi")
+        pages_of_mine = mine.select(*PAGE).distinct().withColumn("bucket", _bucket(PAGE, buckets))
+        copies_of_mine = _read_buckets(spark, out, "copies", COPY, buckets_of(pages_of_mine)).dropDuplicates(
+            ["fetch_id"]).join(pages_of_mine.drop("bucket"), PAGE, "left_semi")
+        versions = versions_of(mine, copies_of_mine)
+        out_rows = books.drop("bucket").join(versions, "book_id", "left").select(
             *[F.col(f.name) for f in VERSION.fields if f.name != "removed"],
             F.col("load_id").isNull().alias("removed"),
         )
