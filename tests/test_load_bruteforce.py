@@ -140,3 +140,18 @@ def test_dimensions_match_plain_python(spark, folder):
     n_links = sum(len({_fold(a) for a in ((it.get("volumeInfo") or {}).get("authors") or []) if a and len(a) <= 255})
                   for *_, it in kept)
     assert LJ.link_authors(spark, path).count() == n_links
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_load_queries_match_duckdb(spark, folder):
+    from oracle import diff, duck, rows_of_duck, rows_of_spark, same_multiset
+
+    from folio.operators import clean_sql as Q
+
+    path = data_dir(folder)
+    con = duck(path)
+    for job, sql in ((LJ.validate_items, Q.VALIDATE_ITEMS_SQL), (LJ.dedupe_items, Q.DEDUPE_ITEMS_SQL),
+                     (LJ.load_report, Q.LOAD_REPORT_SQL), (LJ.reject_summary, Q.REJECT_SUMMARY_SQL)):
+        got = rows_of_spark(job(spark, path))
+        want = rows_of_duck(con, sql)
+        assert same_multiset(got, want), (job.__name__, diff(got, want))
