@@ -135,3 +135,14 @@ WITH {VALIDATED_CTE}
 SELECT search_ord, search_key, reject_reason, COUNT(*) AS items, COUNT(DISTINCT book_id) AS distinct_ids
 FROM validated WHERE reject_reason IS NOT NULL GROUP BY 1, 2, 3
 """
+
+TOPIC_OVERLAP_SQL = f"""
+WITH {VALIDATED_CTE},
+v AS (SELECT DISTINCT search_ord, book_id FROM validated WHERE reject_reason IS NULL),
+k AS (SELECT search_ord, MIN(search_key) AS search_key FROM validated WHERE reject_reason IS NULL GROUP BY 1)
+SELECT a.search_ord AS ord_a, b.search_ord AS ord_b, ka.search_key AS key_a, kb.search_key AS key_b,
+       COUNT(*) AS shared
+FROM v a JOIN v b ON a.book_id = b.book_id AND a.search_ord < b.search_ord
+JOIN k ka ON ka.search_ord = a.search_ord JOIN k kb ON kb.search_ord = b.search_ord
+GROUP BY 1, 2, 3, 4
+"""

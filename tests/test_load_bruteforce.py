@@ -151,7 +151,8 @@ def test_load_queries_match_duckdb(spark, folder):
     path = data_dir(folder)
     con = duck(path)
     for job, sql in ((LJ.validate_items, Q.VALIDATE_ITEMS_SQL), (LJ.dedupe_items, Q.DEDUPE_ITEMS_SQL),
-                     (LJ.load_report, Q.LOAD_REPORT_SQL), (LJ.reject_summary, Q.REJECT_SUMMARY_SQL)):
+                     (LJ.load_report, Q.LOAD_REPORT_SQL), (LJ.reject_summary, Q.REJECT_SUMMARY_SQL),
+                     (LJ.topic_overlap, Q.TOPIC_OVERLAP_SQL)):
         got = rows_of_spark(job(spark, path))
         want = rows_of_duck(con, sql)
         assert same_multiset(got, want), (job.__name__, diff(got, want))
