@@ -111,7 +111,7 @@ def start(
     Stored copies and items are hash-partitioned into ``buckets`` by page and
     by volume, so a micro-batch reads only the buckets its pages and volumes
     fall in; only those bucket numbers (at most ``buckets`` integers) reach
-    the driver.
+    Spark's driver.
     """
     pages = read_table_stream(
         spark, source, "api_pages", schemas.API_PAGES, max_files_per_trigger=max_files_per_trigger
