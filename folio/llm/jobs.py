@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from folio.llm.benchmark_text import mark_benchmark_text
 from folio.llm.line_chunks import remove_repeated_chunks
+from folio.llm.near_duplicates import link_near_duplicates
 from folio.llm.packing import pack_documents
 from folio.llm.page_text import extract_main_text, learn_weights
 from folio.llm.quality import measure_quality
@@ -31,6 +32,11 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
+def group_near_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return link_near_duplicates(_table(spark, path, "documents"))
+
+
 def shard_documents(spark: SparkSession, path: str, n_shards: int = 24) -> DataFrame:
     """The shard and slot of every document, and where it would be with one shard more."""
     return assign_shards(_table(spark, path, "documents"), n_shards).withColumn("law", F.lit("key"))
