@@ -37,3 +37,23 @@ def hash_parts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     np.cumsum(_VALUES[data] * _power(_BASE, len(data)), out=sums[1:])
     parts = (sums[ends] - sums[starts]) * _power(_UNBASE, len(data) + 1)[starts]
     return mixed(parts + (ends - starts).astype(np.uint64))
+
+
+def hash_windows(data: np.ndarray, size: int) -> np.ndarray:
+    """The 64-bit hash of every run of `size` bytes."""
+    n = len(data) - size + 1
+    if n <= 0:
+        return np.empty(0, np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_VALUES[data] * _power(_BASE, len(data)), out=sums[1:])
+    return mixed((sums[size:] - sums[:n]) * _power(_UNBASE, n))
+
+
+def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
+    """The least of every `width` neighbours."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        x = np.minimum(x[: len(x) - step], x[step:])
+        done += step
+    return x

@@ -13,6 +13,7 @@ from folio.llm.near_duplicates import link_near_duplicates
 from folio.llm.packing import pack_documents
 from folio.llm.page_text import extract_main_text, learn_weights
 from folio.llm.quality import measure_quality
+from folio.llm.repeated_strings import cut_repeated_strings
 from folio.llm.shards import assign_shards
 from folio.llm.token_files import read_token_files, with_checksums, write_token_files
 from folio.llm.toxicity import score_toxicity, train_toxicity
@@ -23,7 +24,8 @@ def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -32,6 +34,15 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
+def drop_repeated_strings(spark: SparkSession, path: str) -> DataFrame:
+    """How much of every document is left without strings of 50 bytes that an earlier document has."""
+    cut = cut_repeated_strings(_table(spark, path, "documents"))
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    n_kept = F.octet_length("kept").cast("long")
+    cut = cut.select("doc_id", (n_kept + n_removed).alias("n_bytes"), n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept")
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def group_near_duplicates(spark: SparkSession, path: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return link_near_duplicates(_table(spark, path, "documents"))
@@ -45,14 +56,14 @@ def shard_documents(spark: SparkSession, path: str, n_shards: int = 24) -> DataF
 def store_token_ids(spark: SparkSession, path: str, tokenizer: str | None = None) -> DataFrame:
     """Write the token ids of all documents as ORC files and describe each document from what they hold."""
     target = storage.scratch_path(spark, "token-files")
-    write_token_files(_table(spark, path, "documents"), target, tokenizer or _tokenizer("byte_bpe_50k.json"))
+    write_token_files(_table(spark, path, "documents"), target, tokenizer or tokenizer_path("byte_bpe_50k.json"))
     return with_checksums(read_token_files(spark, target))
 
 
 def pack_windows(spark: SparkSession, path: str, tokenizer: str | None = None, length: int = 2048) -> DataFrame:
     """The place of every piece of every document in training windows."""
     docs = _table(spark, path, "documents")
-    return pack_documents(docs, tokenizer or _tokenizer("word_bpe_49k.json"), length, with_ids=False)
+    return pack_documents(docs, tokenizer or tokenizer_path("word_bpe_49k.json"), length, with_ids=False)
 
 
 def drop_repeated_passages(spark: SparkSession, path: str) -> DataFrame:
