@@ -16,12 +16,13 @@ from folio.sources import storage
 WINDOW = 10
 GRAM = 4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SIGNS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 
 def words(text: Column) -> Column:
     """Runs of ASCII letters and digits and of all other characters beyond ASCII; only A to Z are lower-cased."""
-    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
+    plain = F.translate(text, SIGNS + UPPER, " " * len(SIGNS) + LOWER)
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _shifted(array: str, n: int) -> Column:
@@ -85,8 +86,10 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             d = d.withColumn(f"t{n}", tail)
             pairs = F.zip_with(_runs(f"g{n}", n), _runs(f"t{n}", n), lambda a, b: F.struct(a.alias("hash"), b.alias("check")))
             each.append(F.struct(F.lit(n).alias("size"), pairs.alias("pairs")))
-        d = d.select(*keys, F.size("words").alias("n"), F.inline(F.array(*each)))
-        return d.select(*keys, "n", "size", F.posexplode("pairs").alias("first", "pair")).select(*keys, "n", "size", "first", "pair.*")
+        # Outer forms, because Spark guards plain ones with a filter that computes all arrays once more.
+        d = d.select(*keys, F.size("words").alias("n"), F.inline_outer(F.array(*each)))
+        d = d.select(*keys, "n", "size", F.posexplode_outer("pairs").alias("first", "pair")).where("first is not null")
+        return d.select(*keys, "n", "size", "first", "pair.*")
 
     # Written once: both joins read it, and its size on disk tells Spark whether it can be broadcast.
     path = storage.scratch_path(spark, "benchmark-runs")
@@ -95,14 +98,14 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return none.select("*", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
     # Of a short item only the run that is the whole item counts.
     runs(items, "item_id").where(F.col("size") == F.least("n", F.lit(WINDOW))).select("item_id", "size", "hash", "check").distinct().write.parquet(f"{path}/runs")
-    prints = _fingerprints(items).select(F.explode("fingerprints").alias("mark"))
+    prints = _fingerprints(items).select(F.explode_outer("fingerprints").alias("mark"))
     item_runs = spark.read.parquet(f"{path}/runs")
     if short:
         prints = prints.union(item_runs.where(F.col("size") < WINDOW).select("hash"))
-    prints.distinct().write.parquet(f"{path}/marks")
+    prints.where("mark is not null").distinct().write.parquet(f"{path}/marks")
 
     d = rows.keyed(docs).withColumn("words", words(F.col("text")))
-    marks = _with_grams(_fingerprints(d), set(short)).select(*rows.KEY, F.explode(F.concat("fingerprints", *(_runs(f"g{n}", n) for n in short))).alias("mark"))
+    marks = _with_grams(_fingerprints(d), set(short)).select(*rows.KEY, F.explode_outer(F.concat("fingerprints", *(_runs(f"g{n}", n) for n in short))).alias("mark"))
     suspects = marks.join(spark.read.parquet(f"{path}/marks"), "mark", "left_semi").select(*rows.KEY).distinct()
     s = suspects.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
     suspected = rows.keyed(docs)
