@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.llm import rows
+from folio.sources import storage
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
@@ -31,7 +32,8 @@ def _chunks(docs: DataFrame) -> DataFrame:
     d = d.withColumn("starts", F.concat(F.array(F.lit(0)), F.slice("ends", 1, F.size("ends") - 1)))
     text_of = lambda s, e: F.struct(s.alias("start"), (e - s).alias("n_lines"), F.array_join(F.slice("lines", s + 1, e - s), "\n").alias("chunk"))
     d = d.select("doc_id", "text_hash", F.size("lines").alias("n"), F.zip_with("starts", "ends", text_of).alias("chunks"))
-    return d.select("doc_id", "text_hash", F.inline("chunks")).where("n_lines > 1")
+    # The outer form, because Spark guards the plain one with a filter that computes all of the above once more.
+    return d.select("doc_id", "text_hash", F.inline_outer("chunks")).where("n_lines > 1")
 
 
 def find_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -44,7 +46,10 @@ def find_repeated_chunks(docs: DataFrame) -> DataFrame:
     chunks = _chunks(rows.keyed(docs)).withColumn("hash", F.xxhash64("chunk"))
     place = F.struct("doc_id", "text_hash", "start")
     repeated = chunks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("hash")
-    several = chunks.join(repeated, "hash", "left_semi")
+    # Written once, since it is read twice: the text would otherwise be shuffled for either use.
+    path = storage.scratch_path(docs.sparkSession, "repeated-chunks")
+    chunks.join(repeated, "hash", "left_semi").write.parquet(path)
+    several = docs.sparkSession.read.parquet(path)
     firsts = several.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
     copies = several.join(firsts, ["hash", "chunk"]).where(place != F.col("first"))
     removed = F.sort_array(F.collect_set(F.struct("start", "n_lines"))).alias("removed")
