@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from folio.llm.hashing import hash_windows, sliding_min
 from folio.llm.suffixes import suffix_array
+from folio.sources import storage
 
 LENGTH = 50
 GRAM = 24
@@ -106,36 +107,52 @@ def first_owners(stretches: list[bytes], owners: np.ndarray) -> list[np.ndarray]
     return least
 
 
-def _removed(rows: pd.DataFrame) -> pd.DataFrame:
-    """(doc_id, start, end) of the bytes to cut, from all stretches (doc_id, anchor, start, stretch) of some anchors."""
+def _take_copies(rows: pd.DataFrame) -> tuple[np.ndarray, pd.DataFrame]:
+    """What to cut from stretches that an earlier document has in full, and the rows that are still open.
+
+    Open are the first owners of stretches whose anchor has other stretches too.
+    """
     rows = rows.sort_values(["anchor", "stretch", "doc_id"], ignore_index=True)
     anchor, stretch, ids = rows["anchor"].to_numpy(), rows["stretch"].to_numpy(), rows["doc_id"].to_numpy()
-    new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (stretch[1:] != stretch[:-1])])
-    first = np.flatnonzero(new)
-    kind = np.cumsum(new) - 1
-    owner = ids[first]
-    alone = np.bincount(np.unique(anchor[first], return_inverse=True)[1])
-    alone = np.repeat(alone == 1, alone)  # the anchor has one stretch: whoever comes later loses all of it
-    start = rows["start"].to_numpy()
-    size = np.array([len(stretch[i]) for i in first])
-    whole = alone[kind] & (ids > owner[kind])
-    found = [np.stack([ids[whole], start[whole], start[whole] + size[kind[whole]]], 1)]
-
-    members = np.split(np.arange(len(rows)), first[1:])
-    batch: list[int] = []
-    batched = 0
-    unlike = np.flatnonzero(~alone)
-    for n, k in enumerate(unlike, 1):
-        batch.append(k)
-        batched += size[k]
-        last = n == len(unlike)
-        if last or batched > SORTED_AT_ONCE and anchor[first[unlike[n]]] != anchor[first[k]]:
-            for k2, least in zip(batch, first_owners([stretch[first[b]] for b in batch], owner[batch]), strict=True):
-                for row in members[k2]:
-                    taken = np.flatnonzero(np.diff(np.concatenate([[False], least < ids[row], [False]]).astype(np.int8)))
-                    for a, b in taken.reshape(-1, 2):
-                        found.append([[ids[row], start[row] + a, start[row] + b + LENGTH - 1]])
-            batch, batched = [], 0
+    start, size = rows["start"].to_numpy(), rows["stretch"].map(len).to_numpy(np.int64)
+    new_anchor = np.append(True, anchor[1:] != anchor[:-1])
+    new = new_anchor | np.append(True, stretch[1:] != stretch[:-1])
+    copy = ids > np.repeat(ids[new], np.diff(np.append(np.flatnonzero(new), len(rows))))
+    kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_anchor))
+    several = np.repeat(kinds > 1, np.diff(np.append(np.flatnonzero(new_anchor), len(rows))))
+    return np.stack([ids[copy], start[copy], start[copy] + size[copy]], 1), rows[several & ~copy]
+
+
+def _trimmed(rows: pd.DataFrame) -> pd.DataFrame:
+    """The stretches without windows at either end whose hash occurs once; those with no other windows are left out."""
+    size = rows["stretch"].map(len).to_numpy(np.int64)
+    joined = b"".join(rows["stretch"])
+    begin = np.cumsum(size) - size
+    row = np.repeat(np.arange(len(rows)), size)[: len(joined) - LENGTH + 1]
+    at = np.flatnonzero(np.arange(len(row)) + LENGTH <= (begin + size)[row])
+    _, kind, times = np.unique(hash_windows(np.frombuffer(joined, np.uint8), LENGTH)[at], return_inverse=True, return_counts=True)
+    at = at[times[kind] > 1]
+    kept, first = np.unique(row[at], return_index=True)
+    low, high = at[first], at[np.append(first[1:], len(at)) - 1] + LENGTH
+    rows = rows.iloc[kept]
+    return rows.assign(start=rows["start"] + low - begin[kept], stretch=[joined[a:b] for a, b in zip(low, high, strict=True)])
+
+
+def _removed(rows: pd.DataFrame) -> pd.DataFrame:
+    """(doc_id, start, end) of the bytes to cut, from all stretches (doc_id, anchor, start, stretch) of some anchors."""
+    whole, rows = _take_copies(rows)
+    found = [whole]
+    if len(rows):
+        whole, rows = _take_copies(_trimmed(rows))
+        found.append(whole)
+    # What is left differs between documents, but has windows in common.
+    # One suffix array takes whole anchors, until they have SORTED_AT_ONCE bytes together.
+    batch = rows["stretch"].map(len).cumsum() // SORTED_AT_ONCE
+    for _, some in rows.groupby(batch.groupby(rows["anchor"]).transform("min")):
+        least = first_owners(some["stretch"].tolist(), some["doc_id"].to_numpy())
+        for doc_id, start, owners in zip(some["doc_id"], some["start"], least, strict=True):
+            taken = np.flatnonzero(np.diff(np.concatenate([[False], owners < doc_id, [False]]).astype(np.int8)))
+            found += [[[doc_id, start + a, start + b + LENGTH - 1]] for a, b in taken.reshape(-1, 2)]
     return pd.DataFrame(np.concatenate(found), columns=["doc_id", "start", "end"])
 
 
@@ -164,12 +181,16 @@ def cut_repeated_strings(docs: DataFrame, bucket_bytes: int = 16_000_000) -> Dat
                 rows += [(doc_id, a, s, data[s:e]) for a, s, e in zip(anchor[kept].tolist(), first[kept].tolist(), ends[kept].tolist(), strict=True)]
             yield pd.DataFrame(rows, columns=["doc_id", "anchor", "start", "stretch"])
 
+    # Each step is written before the next, so that what it shuffled can be let go.
+    path = storage.scratch_path(docs.sparkSession, "repeated-strings")
     known = docs.where("doc_id is not null")
-    shared = _shared_anchors(known, n_buckets).groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
+    _shared_anchors(known, n_buckets).groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")).write.parquet(f"{path}/anchors")
+    shared = docs.sparkSession.read.parquet(f"{path}/anchors")
     stretches = known.join(shared, "doc_id").mapInPandas(cut_stretches, "doc_id long, anchor long, start long, stretch binary")
     bucket = F.pmod("anchor", F.lit(n_buckets)).alias("bucket")
     removed = stretches.groupBy(bucket).applyInPandas(_removed, "doc_id long, start long, end long")
-    removed = removed.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
+    removed.write.parquet(f"{path}/removed")
+    removed = docs.sparkSession.read.parquet(f"{path}/removed").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
 
     @F.pandas_udf("spans array<struct<start: long, end: long>>, kept binary")
     def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
