@@ -65,7 +65,7 @@ def words(c: str | Column) -> Column:
     NULL text gives an empty array.
     """
     return F.coalesce(
-        F.regexp_extract_all(F.lower(col_(c)), F.lit(r"[\p{L}\p{Nd}]+"), 0),
+        F.transform(F.regexp_extract_all(col_(c), F.lit(r"[\p{L}\p{Nd}]+"), 0), F.lower),
         F.array().cast("array<string>"),
     )
 

@@ -76,7 +76,7 @@ def like_contains_pattern(keyword: Column) -> Column:
     ``%`` and ``_`` stay wildcards and a backslash escapes the next character;
     a lone trailing backslash is taken literally.
     """
-    kw = F.lower(keyword)
+    kw = F.regexp_replace(F.lower(keyword), r"(?s)(\\[\\%_])|\\(.)", "$1$2")
     kw = F.regexp_replace(kw, r"(?<!\\)((?:\\\\)*)\\$", "$1\\\\\\\\")
     return F.concat(F.lit("%"), kw, F.lit("%"))
 

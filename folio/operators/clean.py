@@ -178,7 +178,7 @@ def _display_list(arr: Column) -> Column:
 
 def _year(date_text: Column) -> Column:
     head = F.substring_index(date_text, "-", 1)
-    y = F.when(F.regexp_like(head, F.lit(r"^[0-9]{1,9}$")), head.cast("int"))
+    y = F.when(F.regexp_like(head, F.lit(r"\A0*[0-9]{1,9}\z")), head.cast("int"))
     return F.when(y.between(S.YEAR_MIN, S.YEAR_MAX), y)
 
 

@@ -25,14 +25,14 @@ def _weighted_sum(v: Column, n: int, weight) -> Column:
 
 def isbn13_valid(v: Column) -> Column:
     """13 ASCII digits whose 1,3,1,3,... weighted sum is divisible by 10."""
-    ok = F.regexp_like(v, F.lit("^[0-9]{13}$"))
+    ok = F.regexp_like(v, F.lit(r"\A[0-9]{13}\z"))
     s = _weighted_sum(v, 13, lambda i: F.when(i % 2 == 0, F.lit(1)).otherwise(F.lit(3)))
     return F.coalesce(ok & (s % 10 == 0), F.lit(False))
 
 
 def isbn10_valid(v: Column) -> Column:
     """9 ASCII digits and a digit or 'X' whose 10,9,...,1 weighted sum is divisible by 11."""
-    ok = F.regexp_like(v, F.lit("^[0-9]{9}[0-9X]$"))
+    ok = F.regexp_like(v, F.lit(r"\A[0-9]{9}[0-9X]\z"))
     s = _weighted_sum(v, 10, lambda i: 10 - i)
     return F.coalesce(ok & (s % 11 == 0), F.lit(False))
 

@@ -2,15 +2,15 @@
 
 Names are grouped under the catalog's collation (case and accents ignored),
 each group keeps the spelling of its earliest occurrence, and surrogate ids
-rise in the order of those earliest occurrences. Ids come from a distributed
-sort followed by ``monotonically_increasing_id``: no step ranks all names in
-one task, and the ids are the same whenever the sort is recomputed, because
-every sort key is unique.
+rise in the order of those earliest occurrences. They are exact ranks, so a
+recomputed dimension has the same ids. No step ranks all names in one task:
+rows are ranked within buckets of their order, and moved up by the sizes of
+the buckets before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio import schemas as S
@@ -18,9 +18,19 @@ from folio.functions.exprs import collated
 from folio.operators.clean import ARRIVAL
 
 
-def assign_ids(df: DataFrame, order: list[str | Column], name: str) -> DataFrame:
-    """Add a distinct positive bigint ``name`` that increases with ``order`` (unique keys)."""
-    return df.orderBy(*order).withColumn(name, F.monotonically_increasing_id() + 1)
+def assign_ids(df: DataFrame, order: list[str], name: str, bucket: Column) -> DataFrame:
+    """Add ``name``, the rank from 1 on of each row in ``order`` (unique keys).
+
+    ``bucket`` divides the rows into many groups and never falls along ``order``.
+    """
+    rows = df.withColumn("_bucket", bucket)
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    here = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    return rows.withColumn("_here", here).join(sizes, "_bucket").withColumn(
+        name, F.col("_before") + F.col("_here")
+    ).drop("_bucket", "_here", "_before")
 
 
 def occurrences(kept: DataFrame, list_col: str, skip_empty: bool) -> DataFrame:
@@ -34,7 +44,7 @@ def _dimension(occ: DataFrame, id_col: str, name_col: str, order_cols: list[str]
     first = F.min(F.struct(*order_cols, F.col("name"))).alias("first")
     groups = occ.groupBy(collated("name").alias("_k")).agg(first)
     ordered = groups.select(F.col("first"), F.col("first.name").alias(name_col))
-    return assign_ids(ordered, ["first"], id_col).select(id_col, name_col)
+    return assign_ids(ordered, ["first"], id_col, F.col("first.search_ord")).select(id_col, name_col)
 
 
 def publisher_occurrences(kept: DataFrame) -> DataFrame:
@@ -98,7 +108,9 @@ def identifier_rows(kept: DataFrame) -> DataFrame:
 
 def build_identifiers(kept: DataFrame) -> DataFrame:
     """One row per identifier occurrence of the kept books, repeats kept."""
-    return assign_ids(identifier_rows(kept), ["book_id", "pos"], "identifier_id").select(
+    return assign_ids(
+        identifier_rows(kept), ["book_id", "pos"], "identifier_id", F.substring("book_id", 1, 2)
+    ).select(
         "identifier_id", "book_id", "identifier_type", "identifier_value"
     )
 

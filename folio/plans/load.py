@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio import schemas as S
 from folio.functions.exprs import collated
 from folio.operators import clean as C
 from folio.operators import normalize as N
 from folio.sources import storage
-from folio.sources.catalog_io import read_catalog, table_path, write_tables
+from folio.sources.catalog_io import Catalog, read_catalog, resolve_root, table_path, write_tables
 from folio.sources.pages import scan_item_variants
 
 
@@ -98,6 +99,8 @@ def load_catalog(
     extra = {
         "quarantine": C.quarantine(validated),
         "load_report": N.load_report(topics, validated, kept),
+        VERSIONS: kept.select("book_id", F.lit(load_id).cast("int").alias("load_id")),
+        RUNS: spark.createDataFrame([(load_id,)], "load_id int"),
     }
     _, counts = write_tables(spark, tables, target, extra=extra)
     return counts
@@ -117,10 +120,10 @@ VERSIONS = "book_versions"
 RUNS = "applied_runs"
 
 
-def _next_ids(new: DataFrame, existing: DataFrame, id_col: str, order: list[str]) -> DataFrame:
+def _next_ids(new: DataFrame, existing: DataFrame, id_col: str, order: list[str], bucket: Column) -> DataFrame:
     """Ids for new dimension rows, above every existing id, rising with ``order``."""
     top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top")).scalar()
-    ranked = N.assign_ids(new, order, "_rank")
+    ranked = N.assign_ids(new, order, "_rank", bucket)
     return ranked.withColumn(id_col, F.col("_rank") + top).drop("_rank")
 
 
@@ -130,34 +133,41 @@ def _merge_dimension(existing: DataFrame, occ: DataFrame, id_col: str, name_col:
     groups = occ.groupBy(collated("name").alias("_k")).agg(first)
     known = existing.select(collated(name_col).alias("_k"))
     fresh = groups.join(known, "_k", "left_anti").select("first", F.col("first.name").alias(name_col))
-    added = _next_ids(fresh, existing, id_col, ["first"]).select(id_col, name_col)
+    added = _next_ids(fresh, existing, id_col, ["first"], F.col("first.search_ord")).select(id_col, name_col)
     return existing.select(id_col, name_col).unionByName(added)
 
 
-def merge_run(spark: SparkSession, root: str, pages: DataFrame, load_id: int) -> DataFrame:
-    """Apply one load run to the stored catalog at ``root`` as a new committed version.
+def _stored(spark: SparkSession, root: str) -> tuple[Catalog, DataFrame, DataFrame]:
+    """The catalog at ``root``, the run each book came from, and the runs applied so far.
 
-    A volume kept by the run replaces its stored version, with its links and
-    identifiers; other volumes keep theirs. Dimension rows keep their ids and
-    first spelling; new names get new, higher ids. A run already applied is
-    skipped, so applying it again changes nothing. Returns the new row counts.
+    Without a catalog all are empty. A catalog stored without a record of runs
+    has books of no known run.
     """
-    versions = storage.committed_versions(spark, root)
-    run = prepare_run(pages, load_id)
-    if not versions:
-        tables = catalog_tables(run)
-        extra = {
-            VERSIONS: run.kept.select("book_id", F.lit(load_id).cast("int").alias("load_id")),
-            RUNS: spark.createDataFrame([(load_id,)], "load_id int"),
-            "quarantine": C.quarantine(run.validated),
-        }
-        _, counts = write_tables(spark, tables, root, extra=extra)
-        return counts
-    base = f"{root}/{versions[-1]}"
-    applied = spark.read.parquet(table_path(base, RUNS))
+    base = resolve_root(spark, root)
+    runs = spark.createDataFrame([], "load_id int")
+    if not storage.exists(spark, table_path(base, "books")):
+        empty = {name: spark.createDataFrame([], schema) for name, schema in S.CATALOG_TABLES.items()}
+        return Catalog(**empty), spark.createDataFrame([], "book_id string, load_id int"), runs
+    cur = read_catalog(spark, root)
+    if not storage.exists(spark, table_path(base, RUNS)):
+        return cur, cur.books.select("book_id", F.lit(None).cast("int").alias("load_id")), runs
+    return cur, spark.read.parquet(table_path(base, VERSIONS)), spark.read.parquet(table_path(base, RUNS))
+
+
+def merge_run(spark: SparkSession, root: str, pages: DataFrame, load_id: int) -> DataFrame:
+    """Apply one load run to the catalog at ``root`` as a new committed version.
+
+    The catalog may come from a load, from earlier merges, or be stored as
+    plain tables; without one, the run starts it. A volume kept by the run
+    replaces its stored version, with its links and identifiers; other volumes
+    keep theirs. Dimension rows keep their ids and first spelling; new names
+    get new, higher ids. A run already applied is skipped, so applying it
+    again changes nothing. Returns the new row counts.
+    """
+    cur, old_versions, applied = _stored(spark, root)
     if applied.where(F.col("load_id") == load_id).limit(1).count() > 0:
         return spark.createDataFrame([], "table_name string, row_count bigint")
-    cur = read_catalog(spark, root)
+    run = prepare_run(pages, load_id)
     staging = f"{root}/_staging-{storage.new_version_name()}"
     kept = _stage(spark, run.kept, f"{staging}/kept.parquet")
     run = LoadRun(load_id, run.validated, kept)
@@ -177,9 +187,9 @@ def merge_run(spark: SparkSession, root: str, pages: DataFrame, load_id: int) ->
     def keep_old(df: DataFrame) -> DataFrame:
         return df.join(ids, "book_id", "left_anti")
 
-    old_versions = spark.read.parquet(table_path(base, VERSIONS))
     idents_new = _next_ids(
-        N.identifier_rows(kept), cur.industry_identifiers, "identifier_id", ["book_id", "pos"]
+        N.identifier_rows(kept), cur.industry_identifiers, "identifier_id", ["book_id", "pos"],
+        F.substring("book_id", 1, 2),
     ).select("identifier_id", "book_id", "identifier_type", "identifier_value")
     tables = {
         "publishers": pubs,

@@ -88,3 +88,48 @@ def test_merge_of_runs_matches_one_pass_versions(spark):
     L.merge_run(spark, target, read_pages(spark, path), 3)
     assert len(storage.committed_versions(spark, target)) == before
     assert J.check_catalog(spark, target).count() == 0
+
+
+def linked_names(spark, target):
+    """Each book's authors by name."""
+    cat = catalog_io.read_catalog(spark, target)
+    return rows_of_spark(cat.book_authors.join(cat.authors, "author_id").select("book_id", "author_name"))
+
+
+@pytest.fixture()
+def many_sort_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_ids_are_the_same_each_time_they_are_computed(spark, many_sort_partitions):
+    path = data_dir("sf0.01")
+    for job in (LJ.build_authors, LJ.build_publishers, LJ.build_identifiers):
+        first, second = job(spark, path), job(spark, path)
+        assert first.exceptAll(second).count() == 0
+        ids = sorted(r[0] for r in first.select(first.columns[0]).collect())
+        assert ids == list(range(1, len(ids) + 1))
+
+
+def test_a_run_merges_into_a_loaded_catalog(spark, many_sort_partitions):
+    path = data_dir("sf0.01")
+    loaded, merged = tempfile.mkdtemp(prefix="load-"), tempfile.mkdtemp(prefix="upsert-")
+    LJ.catalog_load(spark, path, target=loaded)
+    for target, runs in ((loaded, (1, 2)), (merged, (1, 2))):
+        for run in runs:
+            L.merge_run(spark, target, read_pages(spark, path), run)
+    assert J.check_catalog(spark, loaded).count() == 0
+    assert same_multiset(linked_names(spark, loaded), linked_names(spark, merged))
+
+
+def test_a_run_merges_into_plain_tables_without_losing_a_book(spark):
+    path, target = data_dir("sf0.01"), tempfile.mkdtemp(prefix="plain-")
+    for name in schemas.CATALOG_TABLES:
+        spark.read.parquet(f"{path}/{name}.parquet").write.parquet(f"{target}/{name}.parquet")
+    before = spark.read.parquet(f"{path}/books.parquet")
+    L.merge_run(spark, target, read_pages(spark, path), 1)
+    after = catalog_io.read_catalog(spark, target).books
+    new = LJ.build_books(spark, path).select("book_id")
+    assert before.join(after, "book_id", "left_anti").count() == 0
+    assert after.count() == before.select("book_id").union(new).distinct().count()
