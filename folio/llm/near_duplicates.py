@@ -68,8 +68,10 @@ def _described(docs: DataFrame) -> DataFrame:
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
-    schema = "doc_id long, n_shingles long, set_hash long, set_check long, bands array<long>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(describe, schema)
+    # Ids travel as text: next to a null, pandas would round large integers.
+    schema = "doc_id string, n_shingles long, set_hash long, set_check long, bands array<long>"
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(describe, schema)
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 class Region:

@@ -156,5 +156,7 @@ def measure_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words:
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
-    schema = "doc_id long, " + ", ".join(f"{f} long" for f in figures) + ", base_failed boolean, kept boolean"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(measure, schema)
+    # Ids travel as text: next to a null, pandas would round large integers.
+    schema = "doc_id string, " + ", ".join(f"{f} long" for f in figures) + ", base_failed boolean, kept boolean"
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(measure, schema)
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -86,7 +86,7 @@ def plain_measures(text):
 
 
 def test_quality_measures_match_their_definitions(docs_of, prose):
-    docs = ODD + [(1, prose(200)), (2, "a b c d a b c " * 9), (3, "x\ny\nx\n \n \nx"), (4, "a b c a b c"), (5, "# | é é\x1ca " * 20), (6, "a a a a")]
+    docs = ODD + [(1, prose(200)), (2, "a b c d a b c " * 9), (3, "x\ny\nx\n \n \nx"), (4, "a b c a b c"), (5, "# | é é\x1ca " * 20), (2**62 + 1, "a a a a"), (None, "b")]
     got = measure_quality(docs_of(docs)).collect()
     assert sorted((str(r[0]), *r[1:6]) for r in got) == sorted((str(i), *plain_measures(t)) for i, t in docs)
     by_id = {r["doc_id"]: r for r in got}
