@@ -1,120 +1,135 @@
 """Predicting a category for books that have none, from books that have one.
 
-The model is a TF-IDF nearest-centroid classifier over the words and word
-pairs of each book's description and title. Every step is a join or an
-aggregate keyed by term, book or category:
-
-1. term counts per book, weighted ``(1 + log tf) * idf`` and L2-normalised;
-2. one centroid per category: the normalised sum of its books' vectors;
-3. a book's score for a category is the dot product with its centroid,
-   computed by joining on term; the best-scoring category wins.
-
-Terms found in more than ``max_df`` of all books carry almost no weight and
-are dropped before the scoring join, as are terms seen in a single book;
-this keeps very common words from pairing every book with every category.
-A book with no usable term gets the most frequent category.
+A book's text becomes a vector over hashed words, each word weighted by how
+rare it is among all books. A category is the mean direction of its labelled
+books, with its own name as one more training text, which carries categories
+that have few books. A book gets the category whose direction is closest.
+
+Every word counts. Words share a fixed number of slots, so a category takes
+the same memory however large the vocabulary; categories are scored in blocks
+of bounded size, and only one block is sent to the tasks at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.exprs import words
-from folio.sources import storage
-
-
-def _terms(w: Column) -> Column:
-    """Words and adjacent word pairs of an array of words (a column, evaluated once)."""
-    nxt = F.slice(w, 2, F.greatest(F.size(w), F.lit(1)))
-    pairs = F.transform(
-        F.filter(F.arrays_zip(w.alias("a"), nxt.alias("b")), lambda z: z["b"].isNotNull()),
-        lambda z: F.concat_ws(" ", z["a"], z["b"]),
-    )
-    return F.concat(F.coalesce(w, F.array().cast("array<string>")), F.coalesce(pairs, F.array().cast("array<string>")))
-
-
-def book_vectors(books: DataFrame, max_df: float = 0.05) -> DataFrame:
-    """``(book_id, term, w)``: L2-normalised TF-IDF weights of each book's terms."""
-    text = F.concat_ws(" ", F.col("book_title"), F.coalesce(F.col("book_description"), F.lit("")))
-    with_words = books.select("book_id", words(text).alias("_w"))
-    terms = with_words.select("book_id", F.explode(_terms(F.col("_w"))).alias("term"))
-    tf = terms.groupBy("book_id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    n_books = books.select(F.count(F.lit(1))).scalar()
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    useful = df.where((F.col("df") > 1) & (F.col("df") <= F.lit(max_df) * n_books))
-    weighted = tf.join(useful, "term").select(
-        "book_id", "term",
-        ((1 + F.log("tf")) * F.log(n_books.cast("double") / (1 + F.col("df")))).alias("w"),
-    )
-    norm = weighted.groupBy("book_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("n"))
-    out = weighted.join(norm, "book_id").select("book_id", "term", (F.col("w") / F.col("n")).alias("w"))
-    storage.shared_dir(books.sparkSession)
-    return out.checkpoint()
-
-
-def train_centroids(vectors: DataFrame, labels: DataFrame, terms_per_category: int = 64) -> DataFrame:
-    """``(category_id, term, c)``: each category's centroid, reduced to its strongest terms.
-
-    The centroid is the normalised sum of the category's book vectors; the
-    model keeps its ``terms_per_category`` largest weights (a window per
-    category, whose size is bounded by the vocabulary), which drops the
-    long tail of filler words that every centroid shares.
-    """
-    summed = vectors.join(labels, "book_id").groupBy("category_id", "term").agg(F.sum("w").alias("c"))
-    norm = summed.groupBy("category_id").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("n"))
-    unit = summed.join(norm, "category_id").select("category_id", "term", (F.col("c") / F.col("n")).alias("c"))
-    rank = F.row_number().over(Window.partitionBy("category_id").orderBy(F.desc("c"), "term"))
-    return unit.withColumn("_r", rank).where(F.col("_r") <= terms_per_category).drop("_r")
-
-
-def predict(vectors: DataFrame, centroids: DataFrame, targets: DataFrame, fallback: Column) -> DataFrame:
-    """Best-scoring category for each target book; ``fallback`` when no term scores."""
-    tv = vectors.join(targets.select("book_id"), "book_id")
-    scores = tv.join(centroids, "term").groupBy("book_id", "category_id").agg(
-        F.sum(F.col("w") * F.col("c")).alias("s")
-    )
-    best = scores.groupBy("book_id").agg(
-        F.max_by("category_id", F.struct("s", (-F.col("category_id")).alias("tie"))).alias("category_id")
-    )
-    return targets.select("book_id").join(best, "book_id", "left").select(
-        "book_id", F.coalesce(F.col("category_id"), fallback).cast("bigint").alias("category_id")
-    )
-
-
-def category_classifier(
-    books: DataFrame, book_categories: DataFrame, max_df: float = 0.05, train_filter: Column | None = None
-) -> DataFrame:
-    """A predicted ``category_id`` for every book without category links.
-
-    ``train_filter`` optionally restricts the labelled books used for
-    training (for held-out evaluation).
-    """
-    labels = book_categories.select("book_id", "category_id").distinct()
-    labelled = labels.select("book_id").distinct()
-    targets = books.join(labelled, "book_id", "left_anti")
-    train = labels if train_filter is None else labels.where(train_filter)
-    vectors = book_vectors(books, max_df)
-    centroids = train_centroids(vectors, train)
-    top = train.groupBy("category_id").count().orderBy(F.desc("count"), "category_id").limit(1)
-    fallback = top.select(F.col("category_id")).scalar()
-    return predict(vectors, centroids, targets, fallback)
-
-
-def holdout_accuracy(books: DataFrame, book_categories: DataFrame, max_df: float = 0.05) -> DataFrame:
+
+SLOTS = 1 << 14
+BLOCK = 512  # categories scored at a time: 32 MB of weights
+NAME_WEIGHT = 3.0  # of a category's name against the direction of its books
+
+
+def _slots(*texts: str) -> Column:
+    """Distinct word slots of some text columns."""
+    found = F.concat(*[words(t) for t in texts])
+    return F.array_distinct(F.transform(found, lambda w: F.pmod(F.xxhash64(w), F.lit(SLOTS)).cast("int")))
+
+
+def slot_weights(texts: DataFrame) -> np.ndarray:
+    """Squared log rarity of every slot among the books; at most ``SLOTS`` rows reach the driver."""
+    n = texts.count()
+    counts = texts.select(F.explode("slots").alias("slot")).groupBy("slot").count().toPandas()
+    df = np.zeros(SLOTS)
+    df[counts["slot"]] = counts["count"]
+    return np.log((n + 1) / (df + 1)) ** 2
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-9)
+
+
+def train(texts: DataFrame, labels: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``(category_id, books, slots, sums)``: the added unit vectors of each category's books."""
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({
+                "category_id": b["category_id"], "slots": b["slots"],
+                "w": [_unit(weights[np.asarray(s, dtype=int)]) for s in b["slots"]],
+            })
+
+    rows = texts.join(labels, "book_id").select("category_id", "slots")
+    vectors = rows.mapInPandas(spread, "category_id bigint, slots array<int>, w array<double>")
+    pairs = vectors.select("category_id", F.explode(F.arrays_zip("slots", "w")).alias("x"))
+    sums = pairs.groupBy("category_id", F.col("x.slots").alias("slot")).agg(F.sum("x.w").alias("w"))
+    per = sums.groupBy("category_id").agg(F.collect_list(F.struct("slot", "w")).alias("x"))
+    books = labels.groupBy("category_id").agg(F.count(F.lit(1)).alias("books"))
+    return books.join(per, "category_id", "left").select(
+        "category_id", "books", F.col("x.slot").alias("slots"), F.col("x.w").alias("sums"))
+
+
+def _directions(block: pd.DataFrame, weights: np.ndarray) -> np.ndarray:
+    """One unit row per category of a block, from its books and its name."""
+    books = np.zeros((len(block), SLOTS), dtype=np.float32)
+    names = np.zeros((len(block), SLOTS), dtype=np.float32)
+    for i, (slots, sums, name) in enumerate(zip(block["slots"], block["sums"], block["name"])):
+        if slots is not None:
+            books[i, np.asarray(slots, dtype=int)] = sums
+        name = np.asarray(name, dtype=int)
+        names[i, name] = weights[name]
+    return _unit(_unit(books) + NAME_WEIGHT * _unit(names))
+
+
+def _score(texts: DataFrame, block: pd.DataFrame, weights: np.ndarray) -> DataFrame:
+    """The best category of one block for every text; among equal ones that with most books."""
+    block = block.sort_values(["books", "category_id"], ascending=[False, True])
+    ids, books = block["category_id"].to_numpy(), block["books"].to_numpy()
+    by_slot = np.ascontiguousarray((_directions(block, weights) * weights.astype(np.float32)).T)
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            scores = [by_slot[np.asarray(s, dtype=int)].sum(axis=0) for s in b["slots"]]
+            top = np.array([int(s.argmax()) for s in scores], dtype=int)
+            yield pd.DataFrame({
+                "book_id": b["book_id"], "category_id": ids[top], "books": books[top],
+                "score": [float(s[t]) for s, t in zip(scores, top)],
+            })
+
+    return texts.mapInPandas(best, "book_id string, category_id bigint, books bigint, score double")
+
+
+def predict(books: DataFrame, categories: DataFrame, labels: DataFrame, targets: DataFrame) -> DataFrame:
+    """A ``category_id`` for every book of ``targets``, learned from ``labels``; NULL without categories."""
+    texts = books.select("book_id", _slots("book_title", "book_subtitle", "book_description").alias("slots"))
+    weights = slot_weights(texts)
+    blocks = -(-categories.count() // BLOCK)
+    model = categories.select("category_id", _slots("category_name").alias("name")).join(
+        train(texts, labels, weights), "category_id", "left"
+    ).fillna(0, ["books"])
+    wanted = texts.join(targets.select("book_id"), "book_id", "left_semi")
+    scored = [
+        _score(wanted, model.where(F.pmod(F.xxhash64("category_id"), F.lit(blocks)) == i).toPandas(), weights)
+        for i in range(blocks)
+    ]
+    if not scored:
+        return targets.select("book_id", F.lit(None).cast("bigint").alias("category_id"))
+    order = F.struct("score", "books", -F.col("category_id"))
+    return reduce(DataFrame.unionByName, scored).groupBy("book_id").agg(
+        F.max_by("category_id", order).alias("category_id"))
+
+
+def category_classifier(books: DataFrame, categories: DataFrame, book_categories: DataFrame) -> DataFrame:
+    """A predicted ``category_id`` for every book without category links."""
+    targets = books.join(book_categories, "book_id", "left_anti")
+    return predict(books, categories, book_categories, targets)
+
+
+def holdout_accuracy(books: DataFrame, categories: DataFrame, book_categories: DataFrame) -> DataFrame:
     """Share of held-out labelled books (id ending in a digit) whose predicted category is linked.
 
     Trains on labelled books whose id ends in a letter, '-' or '_'.
     """
-    labels = book_categories.select("book_id", "category_id").distinct()
     held = F.col("book_id").rlike("[0-9]$")
-    train = labels.where(~held)
-    test_ids = labels.where(held).select("book_id").distinct()
-    vectors = book_vectors(books, max_df)
-    centroids = train_centroids(vectors, train)
-    top = train.groupBy("category_id").count().orderBy(F.desc("count"), "category_id").limit(1)
-    pred = predict(vectors, centroids, test_ids, top.select("category_id").scalar())
-    marked = pred.join(labels.withColumn("hit", F.lit(1)), ["book_id", "category_id"], "left")
+    targets = books.join(book_categories.where(held), "book_id", "left_semi")
+    found = predict(books, categories, book_categories.where(~held), targets)
+    marked = found.join(book_categories.withColumn("hit", F.lit(1)), ["book_id", "category_id"], "left")
     return marked.agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("hit", F.lit(0))).alias("right")
     ).select("n", "right", (F.col("right") / F.col("n")).alias("accuracy"))

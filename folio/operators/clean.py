@@ -164,11 +164,14 @@ def validate_items(items: DataFrame) -> DataFrame:
     return validate(items).select("search_ord", "start_index", "item_pos", "book_id", "reject_reason")
 
 
-def quarantine(validated: DataFrame) -> DataFrame:
-    """Rejected items with their reason and item text, for the quarantine table."""
+def quarantine(validated: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Rejected items with their reason and item text, for the quarantine table.
+
+    ``keep`` names extra input columns to carry along.
+    """
     return validated.where(F.col("reject_reason").isNotNull()).select(
         "load_id", "search_ord", "search_key", "start_index", "item_pos", "book_id", "reject_reason",
-        F.coalesce(F.to_json("v"), F.lit("null")).alias("item"),
+        F.coalesce(F.to_json("v"), F.lit("null")).alias("item"), *keep,
     )
 
 
@@ -256,14 +259,17 @@ def parse_items(validated: DataFrame) -> DataFrame:
 ARRIVAL = ["search_ord", "start_index", "item_pos"]
 
 
-def dedupe(parsed: DataFrame) -> DataFrame:
+def dedupe(parsed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per volume id: the parsed row of its first valid arrival, and its copy count.
 
+    ``columns`` names the parsed columns the caller needs (default: all);
+    only those are sorted and shuffled.
+
     A ``min`` over a struct led by the arrival key picks the winner. It is an
     ordinary aggregate, so each map task combines its copies of a volume
     before the shuffle and a very frequent volume costs one row per task.
     """
-    payload = [c for c in parsed.columns if c not in ("book_id", *ARRIVAL)]
+    payload = [c for c in columns or parsed.columns if c not in ("book_id", *ARRIVAL)]
     first = F.min(F.struct(*ARRIVAL, *payload)).alias("w")
     agg = parsed.groupBy("book_id").agg(first, F.count(F.lit(1)).alias("copies"))
     return agg.select("book_id", "copies", *[F.col(f"w.{c}").alias(c) for c in ARRIVAL + payload])

@@ -47,6 +47,12 @@ def _dimension(occ: DataFrame, id_col: str, name_col: str, order_cols: list[str]
     return assign_ids(ordered, ["first"], id_col, F.col("first.search_ord")).select(id_col, name_col)
 
 
+def one_per_name(dim: DataFrame, id_col: str, name_col: str) -> DataFrame:
+    """The row with the smallest id for each name, for stored tables that hold a name in several spellings."""
+    first = F.min(F.struct(id_col, name_col)).alias("_row")
+    return dim.groupBy(collated(name_col).alias("_k")).agg(first).select("_row.*")
+
+
 def publisher_occurrences(kept: DataFrame) -> DataFrame:
     return kept.select("book_id", *ARRIVAL, F.col("publisher_name").alias("name")).where(
         F.length("name") <= S.MAX_NAME
@@ -115,6 +121,23 @@ def build_identifiers(kept: DataFrame) -> DataFrame:
     )
 
 
+def author_name_variants(kept: DataFrame) -> DataFrame:
+    """Every spelling of the authors that occur in several, with the books that use it.
+
+    ``author_name`` is the spelling that the author dimension keeps.
+    """
+    order = ARRIVAL + ["list_pos"]
+    per_book = occurrences(kept, "author_list", skip_empty=True).groupBy("name", "book_id").agg(
+        F.min(F.struct(*order)).alias("first"))
+    spellings = per_book.groupBy("name").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("books"))
+    spellings = spellings.withColumn("_k", collated("name"))
+    authors = spellings.groupBy("_k").agg(
+        F.min(F.struct("first", "name")).alias("kept"), F.count(F.lit(1)).alias("n")
+    ).where(F.col("n") > 1)
+    return spellings.join(authors, "_k").select(
+        F.col("kept.name").alias("author_name"), F.col("name").alias("spelling"), "books")
+
+
 def load_report(topics: DataFrame, validated: DataFrame, kept: DataFrame) -> DataFrame:
     """Per topic: items imported, duplicates of kept volumes, and rejected items.
 

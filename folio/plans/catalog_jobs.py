@@ -23,6 +23,7 @@ from folio.sources import storage
 from folio.sources.catalog_io import catalog_sql as run_catalog_sql
 from folio.sources.catalog_io import read_catalog
 from folio.sources.catalog_io import write_catalog as write_catalog_tables
+from folio.sources.pages import read_topics
 
 # Default statement for the SQL job: books per publication year.
 BOOKS_PER_YEAR_SQL = (
@@ -270,6 +271,14 @@ def batch_regex_search(spark: SparkSession, path: str) -> DataFrame:
     return S.batch_regex_search(read_catalog(spark, path).books, _log(spark, path))
 
 
+def ranked_search(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
+    return S.ranked_search(read_catalog(spark, path).books, _log(spark, path), k)
+
+
+def topic_suggestions(spark: SparkSession, path: str) -> DataFrame:
+    return S.topic_suggestions(read_catalog(spark, path).books, _log(spark, path), read_topics(spark, path))
+
+
 def keyword_popularity(spark: SparkSession, path: str, top: int = 10) -> DataFrame:
     return S.keyword_popularity(_log(spark, path), top)
 
@@ -288,10 +297,10 @@ def coauthor_components(spark: SparkSession, path: str) -> DataFrame:
 
 def category_classifier(spark: SparkSession, path: str) -> DataFrame:
     cat = read_catalog(spark, path)
-    return C.category_classifier(cat.books, cat.book_categories)
+    return C.category_classifier(cat.books, cat.categories, cat.book_categories)
 
 
 def classifier_holdout_accuracy(spark: SparkSession, path: str) -> DataFrame:
     """Held-out accuracy of the category classifier (train on ids ending in a letter, '-' or '_')."""
     cat = read_catalog(spark, path)
-    return C.holdout_accuracy(cat.books, cat.book_categories)
+    return C.holdout_accuracy(cat.books, cat.categories, cat.book_categories)

@@ -11,6 +11,7 @@ committed catalog version with its quarantine and load report.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from folio.functions.exprs import collated
 from folio.operators import clean as C
 from folio.operators import normalize as N
 from folio.sources import storage
-from folio.sources.catalog_io import Catalog, read_catalog, resolve_root, table_path, write_tables
+from folio.sources.catalog_io import Catalog, read_table, resolve_root, table_path, write_tables
 from folio.sources.pages import scan_item_variants
 
 
@@ -67,42 +68,32 @@ def catalog_tables(run: LoadRun, publishers=None, authors=None, categories=None)
     }
 
 
-def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write an intermediate result and read it back, cutting its lineage."""
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def load_catalog(
     spark: SparkSession, topics: DataFrame, pages: DataFrame, target: str, load_id: int = 1
 ) -> DataFrame:
     """Full load of one run into a new committed catalog version under ``target``.
 
-    Validated items and kept books are staged inside the new version folder,
-    so the seven tables, the quarantine and the report are all computed from
-    the same written inputs and an executor loss recomputes only one stage.
+    Validated items, kept books and dimensions are staged, so the seven
+    tables, the quarantine and the report are all computed from the same
+    written inputs and an executor loss recomputes only one stage.
     Readers switch to the new version when its commit marker appears; a
     stopped attempt leaves an uncommitted folder that readers ignore, so a
     rerun simply starts a fresh attempt. Returns ``(table_name, row_count)``.
     """
-    staging = f"{target}/_staging-{storage.new_version_name()}"
-    items = scan_item_variants(pages, load_id)
-    validated = _stage(spark, C.validate(items), f"{staging}/validated.parquet")
-    kept = _stage(spark, C.dedupe(C.parse(validated)), f"{staging}/kept.parquet")
-    run = LoadRun(load_id, validated, kept)
-    dims = {
-        "publishers": _stage(spark, run.publishers, f"{staging}/publishers.parquet"),
-        "authors": _stage(spark, run.authors, f"{staging}/authors.parquet"),
-        "categories": _stage(spark, run.categories, f"{staging}/categories.parquet"),
-    }
-    tables = catalog_tables(run, **dims)
-    extra = {
-        "quarantine": C.quarantine(validated),
-        "load_report": N.load_report(topics, validated, kept),
-        VERSIONS: kept.select("book_id", F.lit(load_id).cast("int").alias("load_id")),
-        RUNS: spark.createDataFrame([(load_id,)], "load_id int"),
-    }
-    _, counts = write_tables(spark, tables, target, extra=extra)
+    with storage.staging(spark, target) as stage:
+        validated = stage("validated", C.validate(scan_item_variants(pages, load_id)))
+        kept = stage("kept", C.dedupe(C.parse(validated)))
+        run = LoadRun(load_id, validated, kept)
+        tables = catalog_tables(
+            run, stage("publishers", run.publishers), stage("authors", run.authors), stage("categories", run.categories)
+        )
+        extra = {
+            QUARANTINE: C.quarantine(validated),
+            "load_report": N.load_report(topics, validated, kept),
+            VERSIONS: kept.select("book_id", F.lit(load_id).cast("int").alias("load_id")),
+            RUNS: spark.createDataFrame([(load_id,)], "load_id int"),
+        }
+        _, counts = write_tables(spark, tables, target, extra=extra)
     return counts
 
 
@@ -118,6 +109,11 @@ def read_load_extra(spark: SparkSession, target: str, name: str) -> DataFrame:
 
 VERSIONS = "book_versions"
 RUNS = "applied_runs"
+QUARANTINE = "quarantine"
+QUARANTINE_SCHEMA = (
+    "load_id int, search_ord bigint, search_key string, start_index int, item_pos int, "
+    "book_id string, reject_reason string, item string"
+)
 
 
 def _next_ids(new: DataFrame, existing: DataFrame, id_col: str, order: list[str], bucket: Column) -> DataFrame:
@@ -137,77 +133,116 @@ def _merge_dimension(existing: DataFrame, occ: DataFrame, id_col: str, name_col:
     return existing.select(id_col, name_col).unionByName(added)
 
 
-def _stored(spark: SparkSession, root: str) -> tuple[Catalog, DataFrame, DataFrame]:
-    """The catalog at ``root``, the run each book came from, and the runs applied so far.
+@dataclass(frozen=True)
+class Stored:
+    """A stored catalog, the run each book came from, the runs applied so far, and what they rejected."""
+
+    catalog: Catalog
+    versions: DataFrame
+    runs: DataFrame
+    quarantine: DataFrame
+
+
+def read_stored(spark: SparkSession, root: str, source: str | None = None) -> Stored:
+    """What is stored at ``root``, else at ``source``, else nothing (all empty).
+
+    A catalog stored without a record of runs has books of no known run.
+    """
+    def extra(base: str, name: str, schema: str) -> DataFrame:
+        path = table_path(base, name)
+        return spark.read.parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], schema)
+
+    for place in [root] + ([source] if source else []):
+        base = resolve_root(spark, place)
+        if not storage.exists(spark, table_path(base, "books")):
+            continue
+        cat = Catalog(loader=lambda name, at=base: read_table(spark, at, name))
+        if storage.exists(spark, table_path(base, VERSIONS)):
+            versions = spark.read.parquet(table_path(base, VERSIONS))
+        else:
+            versions = cat.books.select("book_id", F.lit(None).cast("int").alias("load_id"))
+        return Stored(cat, versions, extra(base, RUNS, "load_id int"), extra(base, QUARANTINE, QUARANTINE_SCHEMA))
+    empty = {name: spark.createDataFrame([], schema) for name, schema in S.CATALOG_TABLES.items()}
+    return Stored(
+        Catalog(**empty), spark.createDataFrame([], "book_id string, load_id int"),
+        spark.createDataFrame([], "load_id int"), spark.createDataFrame([], QUARANTINE_SCHEMA),
+    )
+
+
+def merge_books(
+    spark: SparkSession, root: str, old: Stored, kept: DataFrame, replaced: DataFrame,
+    runs: DataFrame, quarantine: DataFrame,
+) -> DataFrame:
+    """Write a new committed version: ``old`` without the ``replaced`` volumes, plus the ``kept`` books.
 
-    Without a catalog all are empty. A catalog stored without a record of runs
-    has books of no known run.
+    ``kept`` and ``replaced`` are written tables, as they are read many times.
+    Dimension rows keep their ids and spelling; new names get new, higher ids.
+    Returns the new row counts.
     """
-    base = resolve_root(spark, root)
-    runs = spark.createDataFrame([], "load_id int")
-    if not storage.exists(spark, table_path(base, "books")):
-        empty = {name: spark.createDataFrame([], schema) for name, schema in S.CATALOG_TABLES.items()}
-        return Catalog(**empty), spark.createDataFrame([], "book_id string, load_id int"), runs
-    cur = read_catalog(spark, root)
-    if not storage.exists(spark, table_path(base, RUNS)):
-        return cur, cur.books.select("book_id", F.lit(None).cast("int").alias("load_id")), runs
-    return cur, spark.read.parquet(table_path(base, VERSIONS)), spark.read.parquet(table_path(base, RUNS))
-
-
-def merge_run(spark: SparkSession, root: str, pages: DataFrame, load_id: int) -> DataFrame:
+    cur, order = old.catalog, C.ARRIVAL + ["list_pos"]
+    with storage.staging(spark, root) as stage:
+        pubs = stage("publishers", _merge_dimension(
+            cur.publishers, N.publisher_occurrences(kept).withColumn("list_pos", F.lit(0)),
+            "publisher_id", "publisher_name", order))
+        auths = stage("authors", _merge_dimension(
+            cur.authors, N.occurrences(kept, "author_list", skip_empty=True), "author_id", "author_name", order))
+        cats = stage("categories", _merge_dimension(
+            cur.categories, N.occurrences(kept, "category_list", skip_empty=False),
+            "category_id", "category_name", order))
+        idents = _next_ids(
+            N.identifier_rows(kept), cur.industry_identifiers, "identifier_id", ["book_id", "pos"],
+            F.substring("book_id", 1, 2),
+        ).select("identifier_id", "book_id", "identifier_type", "identifier_value")
+        ids = replaced.select("book_id")
+
+        def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(ids, "book_id", "left_anti").unionByName(new)
+
+        authors = N.one_per_name(auths, "author_id", "author_name")
+        categories = N.one_per_name(cats, "category_id", "category_name")
+        tables = {
+            "publishers": pubs,
+            "authors": auths,
+            "categories": cats,
+            "books": merged(
+                cur.books, N.build_books(kept, N.one_per_name(pubs, "publisher_id", "publisher_name"))),
+            "book_authors": merged(cur.book_authors, N.link_authors(kept, authors).select("book_id", "author_id")),
+            "book_categories": merged(
+                cur.book_categories, N.link_categories(kept, categories).select("book_id", "category_id")),
+            "industry_identifiers": merged(cur.industry_identifiers, idents),
+        }
+        extra = {
+            VERSIONS: merged(old.versions, kept.select("book_id", F.col("load_id").cast("int").alias("load_id"))),
+            RUNS: runs,
+            QUARANTINE: quarantine,
+        }
+        _, counts = write_tables(spark, tables, root, extra=extra)
+    return counts
+
+
+def merge_run(
+    spark: SparkSession, root: str, pages: DataFrame, load_id: int, source: str | None = None
+) -> DataFrame:
     """Apply one load run to the catalog at ``root`` as a new committed version.
 
     The catalog may come from a load, from earlier merges, or be stored as
-    plain tables; without one, the run starts it. A volume kept by the run
-    replaces its stored version, with its links and identifiers; other volumes
-    keep theirs. Dimension rows keep their ids and first spelling; new names
-    get new, higher ids. A run already applied is skipped, so applying it
-    again changes nothing. Returns the new row counts.
+    plain tables. While ``root`` holds none, the run is applied to the catalog
+    at ``source``, which stays as it is; without that, the run starts a new
+    one. A volume kept by the run replaces its stored version, with its links
+    and identifiers; other volumes keep theirs. A run already applied is
+    skipped, so applying it again changes nothing. Returns the new row counts.
     """
-    cur, old_versions, applied = _stored(spark, root)
-    if applied.where(F.col("load_id") == load_id).limit(1).count() > 0:
+    old = read_stored(spark, root, source)
+    if old.runs.where(F.col("load_id") == load_id).limit(1).count() > 0:
         return spark.createDataFrame([], "table_name string, row_count bigint")
-    run = prepare_run(pages, load_id)
-    staging = f"{root}/_staging-{storage.new_version_name()}"
-    kept = _stage(spark, run.kept, f"{staging}/kept.parquet")
-    run = LoadRun(load_id, run.validated, kept)
-    order = C.ARRIVAL + ["list_pos"]
-    pubs = _stage(spark, _merge_dimension(
-        cur.publishers, N.publisher_occurrences(kept).withColumn("list_pos", F.lit(0)),
-        "publisher_id", "publisher_name", order), f"{staging}/publishers.parquet")
-    auths = _stage(spark, _merge_dimension(
-        cur.authors, N.occurrences(kept, "author_list", skip_empty=True),
-        "author_id", "author_name", order), f"{staging}/authors.parquet")
-    cats = _stage(spark, _merge_dimension(
-        cur.categories, N.occurrences(kept, "category_list", skip_empty=False),
-        "category_id", "category_name", order), f"{staging}/categories.parquet")
-    new = catalog_tables(run, pubs, auths, cats)
-    ids = kept.select("book_id")
-
-    def keep_old(df: DataFrame) -> DataFrame:
-        return df.join(ids, "book_id", "left_anti")
-
-    idents_new = _next_ids(
-        N.identifier_rows(kept), cur.industry_identifiers, "identifier_id", ["book_id", "pos"],
-        F.substring("book_id", 1, 2),
-    ).select("identifier_id", "book_id", "identifier_type", "identifier_value")
-    tables = {
-        "publishers": pubs,
-        "authors": auths,
-        "categories": cats,
-        "books": keep_old(cur.books).unionByName(new["books"]),
-        "book_authors": keep_old(cur.book_authors).unionByName(new["book_authors"]),
-        "book_categories": keep_old(cur.book_categories).unionByName(new["book_categories"]),
-        "industry_identifiers": keep_old(cur.industry_identifiers).unionByName(idents_new),
-    }
-    extra = {
-        VERSIONS: keep_old(old_versions).unionByName(
-            ids.select("book_id", F.lit(load_id).cast("int").alias("load_id"))),
-        RUNS: applied.unionByName(spark.createDataFrame([(load_id,)], "load_id int")),
-        "quarantine": C.quarantine(run.validated),
-    }
-    _, counts = write_tables(spark, tables, root, extra=extra)
-    return counts
+    with storage.staging(spark, root) as stage:
+        validated = stage("validated", C.validate(scan_item_variants(pages, load_id)))
+        kept = stage("kept", C.dedupe(C.parse(validated)))
+        return merge_books(
+            spark, root, old, kept, kept,
+            runs=old.runs.unionByName(spark.createDataFrame([(load_id,)], "load_id int")),
+            quarantine=old.quarantine.unionByName(C.quarantine(validated)),
+        )
 
 
 def upsert_runs(spark: SparkSession, root: str, pages: DataFrame, through_load: int = 3) -> None:
@@ -216,6 +251,12 @@ def upsert_runs(spark: SparkSession, root: str, pages: DataFrame, through_load:
         merge_run(spark, root, pages, load_id)
 
 
+def refresh_catalog(spark: SparkSession, root: str, pages: DataFrame, source: str | None = None) -> None:
+    """Apply every run found in ``pages`` to the catalog at ``root``, oldest first."""
+    for row in pages.select("load_id").distinct().orderBy("load_id").collect():
+        merge_run(spark, root, pages, row.load_id, source)
+
+
 VERSION_COLUMNS = [
     "book_id", "load_id", "search_key", "amount_retailPrice", "currencyCode_retailPrice",
     "averageRating", "ratingsCount",
@@ -224,10 +265,33 @@ VERSION_COLUMNS = [
 
 def stored_versions(spark: SparkSession, root: str) -> DataFrame:
     """Each stored book with the run its version came from."""
-    versions = storage.committed_versions(spark, root)
-    base = f"{root}/{versions[-1]}"
-    books = read_catalog(spark, root).books
-    return books.join(spark.read.parquet(table_path(base, VERSIONS)), "book_id").select(*VERSION_COLUMNS)
+    old = read_stored(spark, root)
+    return old.catalog.books.join(old.versions, "book_id").select(*VERSION_COLUMNS)
+
+
+def book_overview(stored: Stored) -> DataFrame:
+    """One row per stored book: its run, price, publisher, author and category names, and identifier count."""
+    cat = stored.catalog
+
+    def linked(links: DataFrame, dim: DataFrame, id_col: str, name_col: str, out: str) -> DataFrame:
+        named = links.join(dim, id_col).groupBy("book_id")
+        return named.agg(F.array_sort(F.collect_set(name_col)).alias(out))
+
+    none = F.array().cast("array<string>")
+    return (
+        cat.books.join(stored.versions, "book_id")
+        .join(cat.publishers, "publisher_id", "left")
+        .join(linked(cat.book_authors, cat.authors, "author_id", "author_name", "author_names"), "book_id", "left")
+        .join(linked(cat.book_categories, cat.categories, "category_id", "category_name", "category_names"),
+              "book_id", "left")
+        .join(cat.industry_identifiers.groupBy("book_id").agg(F.count(F.lit(1)).alias("identifiers")), "book_id", "left")
+        .select(
+            "book_id", "load_id", "book_title", "amount_retailPrice", "publisher_name",
+            F.coalesce("author_names", none).alias("author_names"),
+            F.coalesce("category_names", none).alias("category_names"),
+            F.coalesce("identifiers", F.lit(0)).cast("bigint").alias("identifiers"),
+        )
+    )
 
 
 def latest_versions(pages: DataFrame, through_load: int = 3) -> DataFrame:
@@ -236,14 +300,13 @@ def latest_versions(pages: DataFrame, through_load: int = 3) -> DataFrame:
     Computed in one pass over all runs: each run's kept books are built as a
     load builds them, and a ``max`` over ``(load_id, row)`` picks the newest.
     """
+    payload = [c for c in VERSION_COLUMNS if c != "load_id"]
     runs = [
-        prepare_run(pages, r).kept.select(
-            F.lit(r).cast("int").alias("load_id"), *[c for c in VERSION_COLUMNS if c != "load_id"]
+        C.dedupe(C.parse(C.validate(scan_item_variants(pages, r))), payload).select(
+            F.lit(r).cast("int").alias("load_id"), *payload
         )
         for r in range(1, through_load + 1)
     ]
-    allv = runs[0]
-    for r in runs[1:]:
-        allv = allv.unionByName(r)
-    newest = allv.groupBy("book_id").agg(F.max(F.struct("load_id", *VERSION_COLUMNS[2:])).alias("w"))
+    newest = reduce(DataFrame.unionByName, runs).groupBy("book_id").agg(
+        F.max(F.struct("load_id", *VERSION_COLUMNS[2:])).alias("w"))
     return newest.select("book_id", *[F.col(f"w.{c}").alias(c) for c in VERSION_COLUMNS[1:]])

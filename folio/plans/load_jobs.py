@@ -15,14 +15,29 @@ from folio.operators import normalize as N
 from folio.operators import runs as R
 from folio.plans import load as L
 from folio.sources import storage
-from folio.sources.catalog_io import read_books
+from folio.sources.catalog_io import read_books, table_path, write_tables
 from folio.sources.pages import plan_pages as _plan_pages
 from folio.sources.pages import read_pages, read_topics, scan_item_variants
 from folio.sources.pages import scan_items as _scan_items
 
 
-def _run(spark: SparkSession, path: str, load_id: int) -> L.LoadRun:
-    return L.prepare_run(read_pages(spark, path), load_id)
+def _validated(spark: SparkSession, path: str, load_id: int) -> DataFrame:
+    return C.validate(scan_item_variants(read_pages(spark, path), load_id))
+
+
+def _kept(spark: SparkSession, path: str, load_id: int, *columns: str) -> DataFrame:
+    """The run's kept books with the named columns only, so that no others are shuffled."""
+    return C.dedupe(C.parse(_validated(spark, path, load_id)), list(columns))
+
+
+def _target(spark: SparkSession, target: str | None, name: str) -> str:
+    return target or storage.scratch_path(spark, name)
+
+
+def _stored(spark: SparkSession, df: DataFrame, target: str, name: str) -> DataFrame:
+    """Write ``df`` as the new committed version of table ``name`` under ``target``, and read it back."""
+    version, _ = write_tables(spark, {}, f"{target}/{name}", extra={name: df})
+    return spark.read.parquet(table_path(version, name))
 
 
 def plan_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -33,56 +48,84 @@ def scan_items(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
     return _scan_items(read_pages(spark, path), load_id)
 
 
-def validate_items(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
-    return C.validate_items(C.validate(scan_item_variants(read_pages(spark, path), load_id)))
+def validate_items(spark: SparkSession, path: str, load_id: int = 1, target: str | None = None) -> DataFrame:
+    """Each scanned item's verdict; rejected items go to the table ``quarantine`` under ``target``."""
+    validated = _validated(spark, path, load_id)
+    _stored(spark, C.quarantine(validated), _target(spark, target, "validated"), L.QUARANTINE)
+    return C.validate_items(validated)
 
 
 def parse_items(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
-    return C.parse_items(_run(spark, path, load_id).validated)
+    return C.parse_items(_validated(spark, path, load_id))
 
 
 def dedupe_items(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
-    return C.dedupe_items(_run(spark, path, load_id).kept)
+    return C.dedupe_items(_kept(spark, path, load_id, "search_key"))
+
+
+# Single tables of a load: each job writes its table under ``target`` and returns what it wrote.
 
 
-def build_publishers(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
-    return _run(spark, path, load_id).publishers
+def build_publishers(spark: SparkSession, path: str, load_id: int = 1, target: str | None = None) -> DataFrame:
+    table = N.build_publishers(_kept(spark, path, load_id, "publisher_name"))
+    return _stored(spark, table, _target(spark, target, "tables"), "publishers")
 
 
-def build_authors(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
-    return _run(spark, path, load_id).authors
+def build_authors(spark: SparkSession, path: str, load_id: int = 1, target: str | None = None) -> DataFrame:
+    table = N.build_authors(_kept(spark, path, load_id, "author_list"))
+    return _stored(spark, table, _target(spark, target, "tables"), "authors")
 
 
-def build_categories(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
-    return _run(spark, path, load_id).categories
+def build_categories(spark: SparkSession, path: str, load_id: int = 1, target: str | None = None) -> DataFrame:
+    table = N.build_categories(_kept(spark, path, load_id, "category_list"))
+    return _stored(spark, table, _target(spark, target, "tables"), "categories")
 
 
-def build_books(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
-    run = _run(spark, path, load_id)
-    return N.build_books(run.kept, run.publishers)
+def build_books(spark: SparkSession, path: str, load_id: int = 1, target: str | None = None) -> DataFrame:
+    target = _target(spark, target, "tables")
+    with storage.staging(spark, target) as stage:
+        kept = stage("kept", _kept(spark, path, load_id, *C.BOOK_COLUMNS, "publisher_name"))
+        return _stored(spark, N.build_books(kept, N.build_publishers(kept)), target, "books")
 
 
-def link_authors(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
-    run = _run(spark, path, load_id)
-    return N.link_authors(run.kept, run.authors)
+def link_authors(spark: SparkSession, path: str, load_id: int = 1, target: str | None = None) -> DataFrame:
+    target = _target(spark, target, "tables")
+    with storage.staging(spark, target) as stage:
+        kept = stage("kept", _kept(spark, path, load_id, "author_list"))
+        return _stored(spark, N.link_authors(kept, N.build_authors(kept)), target, "book_authors")
 
 
-def link_categories(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
-    run = _run(spark, path, load_id)
-    return N.link_categories(run.kept, run.categories)
+def link_categories(spark: SparkSession, path: str, load_id: int = 1, target: str | None = None) -> DataFrame:
+    target = _target(spark, target, "tables")
+    with storage.staging(spark, target) as stage:
+        kept = stage("kept", _kept(spark, path, load_id, "category_list"))
+        return _stored(spark, N.link_categories(kept, N.build_categories(kept)), target, "book_categories")
 
 
-def build_identifiers(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
-    return N.build_identifiers(_run(spark, path, load_id).kept)
+def build_identifiers(spark: SparkSession, path: str, load_id: int = 1, target: str | None = None) -> DataFrame:
+    table = N.build_identifiers(_kept(spark, path, load_id, "identifier_list"))
+    return _stored(spark, table, _target(spark, target, "tables"), "industry_identifiers")
 
 
 def load_report(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
-    run = _run(spark, path, load_id)
-    return N.load_report(read_topics(spark, path), run.validated, run.kept)
+    validated = _validated(spark, path, load_id)
+    return N.load_report(read_topics(spark, path), validated, _kept(spark, path, load_id, "search_key"))
 
 
 def reject_summary(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
-    return N.reject_summary(_run(spark, path, load_id).validated)
+    return N.reject_summary(_validated(spark, path, load_id))
+
+
+def quarantine_items(spark: SparkSession, path: str, load_id: int = 1, target: str | None = None) -> DataFrame:
+    """The items that loading a run quarantines, with reason and JSON text, from the tables the load writes."""
+    target = _target(spark, target, "catalog")
+    L.load_catalog(spark, read_topics(spark, path), read_pages(spark, path), target, load_id)
+    return L.read_load_extra(spark, target, L.QUARANTINE)
+
+
+def author_name_variants(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
+    """Spellings that a load folds into one author, to review before loading."""
+    return N.author_name_variants(_kept(spark, path, load_id, "author_list"))
 
 
 def missing_pages(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
@@ -90,13 +133,12 @@ def missing_pages(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame
 
 
 def topic_overlap(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
-    return R.topic_overlap(_run(spark, path, load_id).validated)
+    return R.topic_overlap(_validated(spark, path, load_id))
 
 
 def price_rating_changes(spark: SparkSession, path: str, from_load: int = 1, to_load: int = 2) -> DataFrame:
-    pages = read_pages(spark, path)
-    old, new = L.prepare_run(pages, from_load).kept, L.prepare_run(pages, to_load).kept
-    return R.price_rating_changes(old, new)
+    columns = [name for name, _ in R.CHANGE_COLUMNS]
+    return R.price_rating_changes(_kept(spark, path, from_load, *columns), _kept(spark, path, to_load, *columns))
 
 
 def catalog_load(spark: SparkSession, path: str, load_id: int = 1, target: str | None = None) -> DataFrame:
@@ -113,6 +155,16 @@ def catalog_upsert(spark: SparkSession, path: str, through_load: int = 3, target
     return L.stored_versions(spark, target)
 
 
+def catalog_refresh(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Merge the runs landed in ``update_pages`` into the catalog stored at ``path``; one row per book afterwards.
+
+    The merged catalog is written under ``target``; the one at ``path`` stays as it is.
+    """
+    target = _target(spark, target, "catalog")
+    L.refresh_catalog(spark, target, read_pages(spark, path, "update_pages"), source=path)
+    return L.book_overview(L.read_stored(spark, target, path))
+
+
 def latest_versions(spark: SparkSession, path: str, through_load: int = 3) -> DataFrame:
     """Each volume's newest kept version over runs 1..through_load, without writing."""
     return L.latest_versions(read_pages(spark, path), through_load)

@@ -20,8 +20,14 @@ def read_topics(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.SEARCH_TOPICS).parquet(f"{root}/search_topics.parquet")
 
 
-def read_pages(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(schemas.API_PAGES).parquet(f"{root}/api_pages.parquet")
+def read_pages(spark: SparkSession, root: str, table: str = "api_pages") -> DataFrame:
+    """Landed pages; lets the session parse bodies in which a key is repeated."""
+    accept_repeated_keys(spark)
+    return spark.read.schema(schemas.API_PAGES).parquet(f"{root}/{table}.parquet")
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def plan_pages(
@@ -108,34 +114,37 @@ def fetch_pages(
     )
 
 
-def is_json_object_text(body: Column) -> Column:
-    """True when a text that parsed as JSON is an object (starts with '{')."""
-    return F.regexp_like(body, F.lit(r"^[ \t\n\r]*\{"))
+def parsed_object(body: Column) -> Column:
+    """A reply body as a VARIANT; NULL unless the whole text is one JSON object.
+
+    The text is parsed as the only element of a list, so anything after the
+    object makes it unusable. Of repeated keys the last value counts.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = F.regexp_like(body, F.lit(r"\A[ \t\n\r]*\{")) & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def effective_pages(pages: DataFrame, load_id: int) -> DataFrame:
     """The copy of each page of a run that the load uses.
 
-    Among a page's attempts with status 200 whose body parses as a JSON
-    object, the latest by ``fetched_at`` then ``fetch_id``; identical landed
-    copies collapse. The body is parsed once, into a VARIANT column ``doc``,
-    after the one shuffle by page.
+    Among a page's attempts with status 200 whose body is a JSON object, the
+    latest by ``fetched_at`` then ``fetch_id``; identical landed copies
+    collapse. Bodies are parsed after the one shuffle by page, into a VARIANT
+    column ``doc``. Unusable copies rank last and leave after the ranking, so
+    no filter on ``doc`` makes Spark parse a body a second time.
     """
     candidates = pages.where(
         (F.col("load_id") == load_id) & (F.col("http_status") == 200) & F.col("body").isNotNull()
     )
-    # Shuffle raw copies by page first: parsing then runs in parallel per page,
-    # and the window below reuses this partitioning instead of shuffling again.
-    ok = (
-        candidates.repartition("search_ord", "start_index")
-        .select(
-            "load_id", "fetch_id", "search_ord", "search_key", "start_index", "fetched_at",
-            F.try_parse_json("body").alias("doc"), is_json_object_text(F.col("body")).alias("_obj"),
-        )
-        .where(F.col("doc").isNotNull() & F.col("_obj"))
+    docs = candidates.repartition("search_ord", "start_index").select(
+        "load_id", "fetch_id", "search_ord", "search_key", "start_index", "fetched_at",
+        parsed_object(F.col("body")).alias("doc"),
     )
-    w = Window.partitionBy("search_ord", "start_index").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
-    return ok.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", "_obj")
+    w = Window.partitionBy("search_ord", "start_index").orderBy(
+        F.col("doc").isNull(), F.desc("fetched_at"), F.desc("fetch_id"))
+    first = docs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+    return first.where(F.col("doc").isNotNull()).drop("_rank")
 
 
 def scan_item_variants(pages: DataFrame, load_id: int) -> DataFrame:

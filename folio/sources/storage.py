@@ -11,8 +11,10 @@ import os
 import tempfile
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -61,6 +63,25 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
     ]
 
 
+@contextmanager
+def staging(spark: SparkSession, root: str) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
+    """A function that writes an intermediate result in a new folder under ``root`` and reads it back.
+
+    This cuts its lineage and computes it once. The folder is made here, and
+    goes when the block ends without an error; nothing read from it may be
+    used afterwards.
+    """
+    folder = f"{root}/_staging-{new_version_name()}"
+
+    def put(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+        return spark.read.parquet(f"{folder}/{name}.parquet")
+
+    yield put
+    fs, p, _ = _fs(spark, folder)
+    fs.delete(p, True)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -1,23 +1,23 @@
-"""Keeping the catalog's book versions current as landed pages stream in.
+"""Keeping the stored catalog current as landed pages stream in.
 
 Pages land out of fetch order and days late, so a micro-batch may change
 which copy of a page counts, and with it which copy of a volume arrives
 first. Each micro-batch therefore:
 
-1. stores its usable page copies (key and fetch rank only) and the valid,
-   parsed items they carry, hash-partitioned by page and by volume;
+1. stores its usable page copies (key and fetch rank only) and the items they
+   carry, valid ones partitioned by a hash of the volume, rejected ones by a
+   hash of the page;
 2. finds the volumes held by any stored copy of the pages it touched;
-3. recomputes only those volumes from the stored items of each page's
-   current copy (latest ``fetched_at``, then ``fetch_id``): per run the first
-   valid arrival wins, and the newest run that keeps a volume gives its
-   version;
-4. writes the new versions of those volumes, or a removal marker for a
-   volume no run keeps any more.
-
-The stored items are rejected or kept exactly as a batch load would, so once
-every landed row is processed the versions equal a run-by-run merge of the
-whole table. Progress is checkpointed, and every batch's writes replace its
-own earlier attempt, so a stopped stream resumes without loss or doubles.
+3. works out those volumes again from the items of each page's current copy
+   (latest ``fetched_at``, then ``fetch_id``): the newest run that keeps a
+   volume gives its version, in that run the first valid arrival;
+4. replaces those volumes in the seven catalog tables, and the rejects of the
+   touched pages in the quarantine, as one new committed version.
+
+Once every landed row is processed, the books equal those of a run-by-run
+merge of the whole table. Progress is checkpointed, and a batch that runs
+again replaces what its earlier attempt stored, so a stopped stream resumes
+without loss or doubles.
 """
 
 from __future__ import annotations
@@ -29,9 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from folio import schemas
 from folio.operators import clean as C
-from folio.plans.load import VERSION_COLUMNS
-from folio.sources.pages import is_json_object_text
-from folio.streaming.common import batch_path, latest_per_key, read_batches, read_table_stream, write_batch
+from folio.plans import load as L
+from folio.sources import storage
+from folio.sources.catalog_io import conform
+from folio.sources.pages import accept_repeated_keys, parsed_object
+from folio.streaming.common import batch_path, read_batches, read_table_stream
 
 PAGE = ["load_id", "search_ord", "start_index"]
 RANK = ["fetched_at", "fetch_id"]
@@ -41,110 +43,117 @@ COPY = T.StructType([
     T.StructField("start_index", T.IntegerType()), T.StructField("fetched_at", T.TimestampType()),
     T.StructField("fetch_id", T.LongType()),
 ])
-
-ITEM = T.StructType(list(COPY.fields) + [
-    T.StructField("item_pos", T.IntegerType()), T.StructField("book_id", T.StringType()),
-    T.StructField("search_key", T.StringType()),
-    T.StructField("amount_retailPrice", schemas.PRICE), T.StructField("currencyCode_retailPrice", T.StringType()),
-    T.StructField("averageRating", schemas.RATING), T.StructField("ratingsCount", T.IntegerType()),
+HELD = T.StructType([*COPY.fields, T.StructField("book_id", T.StringType())])
+NAMES = T.ArrayType(T.StringType())
+ITEM = T.StructType([
+    *COPY.fields, T.StructField("item_pos", T.IntegerType()), *schemas.BOOKS.fields,
+    T.StructField("publisher_name", T.StringType()),
+    T.StructField("author_list", NAMES), T.StructField("category_list", NAMES),
+    T.StructField("identifier_list", T.ArrayType(T.StructType([
+        T.StructField("identifier_type", T.StringType()), T.StructField("identifier_value", T.StringType()),
+    ]))),
 ])
-
-VERSION = T.StructType([
-    T.StructField("book_id", T.StringType()), T.StructField("load_id", T.IntegerType()),
-    T.StructField("search_key", T.StringType()), T.StructField("amount_retailPrice", schemas.PRICE),
-    T.StructField("currencyCode_retailPrice", T.StringType()), T.StructField("averageRating", schemas.RATING),
-    T.StructField("ratingsCount", T.IntegerType()), T.StructField("removed", T.BooleanType()),
+REJECT = T.StructType([
+    *COPY.fields, T.StructField("item_pos", T.IntegerType()), T.StructField("search_key", T.StringType()),
+    T.StructField("book_id", T.StringType()), T.StructField("reject_reason", T.StringType()),
+    T.StructField("item", T.StringType()),
 ])
 
 
-def usable_copies(pages: DataFrame) -> DataFrame:
-    """Status-200 copies whose body is a JSON object, parsed once into ``doc``."""
-    return (
+def validated_items(pages: DataFrame) -> DataFrame:
+    """Items of the usable copies among landed pages, each with its verdict."""
+    usable = (
         pages.where((F.col("http_status") == 200) & F.col("body").isNotNull())
-        .dropDuplicates(["fetch_id"])
-        .select(*PAGE, *RANK, "search_key", F.try_parse_json("body").alias("doc"),
-                is_json_object_text(F.col("body")).alias("_obj"))
-        .where(F.col("doc").isNotNull() & F.col("_obj"))
-        .drop("_obj")
+        .select(*PAGE, *RANK, "search_key", parsed_object(F.col("body")).alias("doc"))
     )
-
-
-def valid_items(copies: DataFrame) -> DataFrame:
-    """Valid items of page copies with the columns a book version needs."""
-    items = copies.select(
+    items = usable.select(
         *PAGE, *RANK, "search_key",
         F.posexplode(F.try_variant_get("doc", "$.items", "array<variant>")).alias("item_pos", "v"),
-    ).withColumn("item_pos", F.col("item_pos").cast("int"))
-    return C.parse(C.validate(items), keep=RANK).select(*[f.name for f in ITEM.fields])
+    )
+    return C.validate(items.withColumn("item_pos", F.col("item_pos").cast("int")))
 
 
-def versions_of(items: DataFrame, copies: DataFrame) -> DataFrame:
-    """Per volume, the version of the newest run keeping it, from each page's current copy."""
-    best = copies.groupBy(*PAGE).agg(F.max(F.struct(*RANK)).alias("b")).select(
-        *PAGE, F.col("b.fetched_at").alias("fetched_at"), F.col("b.fetch_id").alias("fetch_id")
-    )
-    current = items.join(best, [*PAGE, *RANK], "left_semi")
-    payload = [c for c in VERSION_COLUMNS if c not in ("book_id", "load_id")]
-    first = current.groupBy("load_id", "book_id").agg(
-        F.min(F.struct("search_ord", "start_index", "item_pos", *payload)).alias("w")
-    )
-    newest = first.groupBy("book_id").agg(F.max(F.struct("load_id", *[F.col(f"w.{c}").alias(c) for c in payload])).alias("v"))
-    return newest.select("book_id", *[F.col(f"v.{c}").alias(c) for c in ["load_id", *payload]])
+def usable_copies(pages: DataFrame) -> DataFrame:
+    """Key and fetch rank of the status-200 copies whose body is a JSON object."""
+    ok = pages.where((F.col("http_status") == 200) & parsed_object(F.col("body")).isNotNull())
+    return ok.select(*[f.name for f in COPY.fields])
 
 
-def _bucket(cols: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+def current_copies(copies: DataFrame) -> DataFrame:
+    """The copy of each page that counts."""
+    best = copies.groupBy(*PAGE).agg(F.max(F.struct(*RANK)).alias("b"))
+    return best.select(*PAGE, "b.fetched_at", "b.fetch_id")
+
 
+def kept_books(items: DataFrame, copies: DataFrame) -> DataFrame:
+    """Per volume, the first valid arrival in the newest run that keeps it."""
+    current = items.join(current_copies(copies), [*PAGE, *RANK], "left_semi")
+    payload = [f.name for f in ITEM.fields if f.name not in ("book_id", "load_id", *C.ARRIVAL, *RANK)]
+    newest = F.min(F.struct((-F.col("load_id")).alias("_age"), *C.ARRIVAL, "load_id", *payload)).alias("w")
+    return current.groupBy("book_id").agg(newest).select("book_id", "w.*").drop("_age")
 
-def _read_buckets(spark: SparkSession, out: str, name: str, schema: T.StructType, wanted: list[int]) -> DataFrame:
-    """Stored rows of ``name`` in the given hash buckets only (partition pruning)."""
-    full = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
-    return read_batches(spark, out, name, full).where(F.col("bucket").isin(wanted)).drop("batch", "bucket")
+
+def _bucket(cols: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
 
 def start(
     spark: SparkSession, source: str, out: str, checkpoint: str,
     available_now: bool = True, max_files_per_trigger: int | None = None, buckets: int = 64,
 ) -> StreamingQuery:
-    """Start the stream over ``<source>/api_pages.parquet``; results go under ``out``.
+    """Start the stream over ``<source>/api_pages.parquet``; the catalog is kept at ``<out>/catalog``.
 
-    Stored copies and items are hash-partitioned into ``buckets`` by page and
-    by volume, so a micro-batch reads only the buckets its pages and volumes
-    fall in; only those bucket numbers (at most ``buckets`` integers) reach
-    Spark's driver.
+    What is stored between micro-batches is hash-partitioned into ``buckets``
+    by page or by volume, so a micro-batch reads only the buckets it touches;
+    only those bucket numbers (at most ``buckets`` integers) reach Spark's
+    driver. Each micro-batch writes the catalog anew, so give a large catalog
+    few large micro-batches.
     """
+    accept_repeated_keys(spark)
     pages = read_table_stream(
         spark, source, "api_pages", schemas.API_PAGES, max_files_per_trigger=max_files_per_trigger
     )
 
-    def buckets_of(df: DataFrame) -> list[int]:
-        return [r[0] for r in df.select("bucket").distinct().collect()]
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        copies = usable_copies(batch)
-        new_copies = copies.select(*[f.name for f in COPY.fields]).withColumn("bucket", _bucket(PAGE, buckets))
-        new_copies.write.mode("overwrite").partitionBy("bucket").parquet(batch_path(out, "copies", batch_id))
-        items = valid_items(copies)
-        by_page = items.withColumn("bucket", _bucket(PAGE, buckets))
-        by_page.write.mode("overwrite").partitionBy("bucket").parquet(batch_path(out, "items_by_page", batch_id))
-        by_book = items.withColumn("bucket", _bucket(["book_id"], buckets))
-        by_book.write.mode("overwrite").partitionBy("bucket").parquet(batch_path(out, "items_by_book", batch_id))
-
-        touched = batch.select(*PAGE).distinct().withColumn("bucket", _bucket(PAGE, buckets))
-        page_side = _read_buckets(spark, out, "items_by_page", ITEM, buckets_of(touched))
-        books = page_side.join(touched.drop("bucket"), PAGE, "left_semi").select("book_id").distinct()
-        books = books.withColumn("bucket", _bucket(["book_id"], buckets))
-        mine = _read_buckets(spark, out, "items_by_book", ITEM, buckets_of(books)).dropDuplicates(
-            ["fetch_id", "item_pos"]).join(books.drop("bucket"), "book_id", "left_semi")
-        pages_of_mine = mine.select(*PAGE).distinct().withColumn("bucket", _bucket(PAGE, buckets))
-        copies_of_mine = _read_buckets(spark, out, "copies", COPY, buckets_of(pages_of_mine)).dropDuplicates(
-            ["fetch_id"]).join(pages_of_mine.drop("bucket"), PAGE, "left_semi")
-        versions = versions_of(mine, copies_of_mine)
-        out_rows = books.drop("bucket").join(versions, "book_id", "left").select(
-            *[F.col(f.name) for f in VERSION.fields if f.name != "removed"],
-            F.col("load_id").isNull().alias("removed"),
-        )
-        write_batch(out_rows, out, "versions", batch_id)
+        session = batch.sparkSession
+
+        def store(df: DataFrame, name: str, key: list[str]) -> None:
+            parts = df.withColumn("bucket", _bucket(key, buckets)).write.mode("overwrite").partitionBy("bucket")
+            parts.parquet(batch_path(out, name, batch_id))
+
+        def stored(name: str, schema: T.StructType, keys: DataFrame, key: list[str]) -> DataFrame:
+            """Stored rows of the given keys, read from their buckets only."""
+            wanted = [r[0] for r in keys.select(_bucket(key, buckets)).distinct().collect()]
+            full = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
+            rows = read_batches(session, out, name, full).where(F.col("bucket").isin(wanted))
+            return rows.drop("batch", "bucket").join(keys, key, "left_semi")
+
+        with storage.staging(session, out) as stage:
+            landed = stage("landed", batch.dropDuplicates(["fetch_id"]))
+            validated = stage("validated", validated_items(landed))
+            valid = stage("valid", conform(C.parse(validated, keep=RANK), ITEM))
+            store(usable_copies(landed), "copies", PAGE)
+            store(valid.select(*[f.name for f in HELD.fields]), "held", PAGE)
+            store(valid, "items", ["book_id"])
+            rejected = C.quarantine(validated, keep=RANK)
+            store(conform(rejected, REJECT), "rejects", PAGE)
+
+            touched = landed.select(*PAGE).distinct()
+            books = stage("books", stored("held", HELD, touched, PAGE).select("book_id").distinct())
+            mine = stage("items", stored("items", ITEM, books, ["book_id"]).dropDuplicates(["fetch_id", "item_pos"]))
+            copies = stored("copies", COPY, mine.select(*PAGE).distinct(), PAGE)
+            kept = stage("kept", kept_books(mine, copies))
+
+            current = current_copies(stored("copies", COPY, touched, PAGE))
+            rejects = stored("rejects", REJECT, touched, PAGE).dropDuplicates(["fetch_id", "item_pos"]).join(
+                current, [*PAGE, *RANK], "left_semi").drop(*RANK)
+            root = f"{out}/catalog"
+            old = L.read_stored(session, root)
+            L.merge_books(
+                session, root, old, kept, books,
+                runs=old.runs.unionByName(landed.select("load_id")).distinct(),
+                quarantine=old.quarantine.join(touched, PAGE, "left_anti").unionByName(rejects),
+            )
 
     writer = pages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -152,6 +161,5 @@ def start(
 
 
 def current_versions(spark: SparkSession, out: str) -> DataFrame:
-    """Each volume's current version, as the stream has processed pages so far."""
-    latest = latest_per_key(read_batches(spark, out, "versions", VERSION), ["book_id"])
-    return latest.where(~F.col("removed")).select(*VERSION_COLUMNS)
+    """Each stored book with its run, as the stream has processed pages so far."""
+    return L.stored_versions(spark, f"{out}/catalog")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from folio import schemas
-from folio.sources.pages import is_json_object_text
+from folio.sources.pages import accept_repeated_keys, parsed_object
 from folio.streaming.common import latest_per_key, read_batches, read_table_stream, write_batch
 
 ATTEMPT = T.StructType([
@@ -36,8 +36,8 @@ HEALTH = T.StructType([
 
 def attempts_of(pages: DataFrame) -> DataFrame:
     """One row per distinct attempt with its failure flag, usability and item count."""
-    doc = F.try_parse_json("body")
-    usable = (F.col("http_status") == 200) & doc.isNotNull() & is_json_object_text(F.col("body"))
+    doc = parsed_object(F.col("body"))
+    usable = (F.col("http_status") == 200) & doc.isNotNull()
     items = F.size(F.try_variant_get(doc, "$.items", "array<variant>"))
     return pages.dropDuplicates(["fetch_id"]).select(
         "fetch_id", "load_id", "search_ord", "search_key", "start_index", "fetched_at",
@@ -75,6 +75,7 @@ def start(
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream over ``<source>/api_pages.parquet``; results go under ``out``."""
+    accept_repeated_keys(spark)
     pages = read_table_stream(
         spark, source, "api_pages", schemas.API_PAGES, max_files_per_trigger=max_files_per_trigger
     )

@@ -1,10 +1,9 @@
 """Hourly search counts per keyword, kept current while the search log streams in.
 
-Copies of a logged search are dropped with a watermark on ``asked_at`` whose
-delay exceeds the log's lateness, so state stays bounded and no late entry
-is lost. Counts are kept per one-hour event-time window and keyword; each
-micro-batch writes the windows it changed, and the latest written value of a
-window is its count.
+Each micro-batch stores its searches by day, then counts again the hours and
+keywords it touched from all stored searches of those days. A search counts
+however late it arrives, and copies of a logged search, in one batch or in
+several, count once. The latest written value of an hour is its count.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from folio import schemas
 from folio.functions.exprs import keyword_of
-from folio.streaming.common import latest_per_key, read_batches, read_table_stream, write_batch
+from folio.streaming.common import batch_path, latest_per_key, read_batches, read_table_stream, write_batch
 
 RESULT = T.StructType([
     T.StructField("hour", T.TimestampType()),
@@ -25,23 +24,44 @@ RESULT = T.StructType([
 ])
 
 
+SEARCH = T.StructType([
+    T.StructField("query_id", T.LongType()), T.StructField("hour", T.TimestampType()),
+    T.StructField("keyword", T.StringType()), T.StructField("day", T.IntegerType()),
+])
+
+
+def searches_of(log: DataFrame) -> DataFrame:
+    """Logged searches with a keyword, each once, with their UTC hour and day."""
+    seconds = F.unix_seconds("asked_at")
+    return log.select(
+        "query_id", F.timestamp_seconds(F.floor(seconds / 3600) * 3600).alias("hour"),
+        keyword_of("query_text").alias("keyword"), F.floor(seconds / 86400).cast("int").alias("day"),
+    ).where(F.col("keyword").isNotNull()).distinct()
+
+
 def start(
-    spark: SparkSession, source: str, out: str, checkpoint: str, lateness: str = "4 days",
+    spark: SparkSession, source: str, out: str, checkpoint: str,
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream over ``<source>/keyword_queries.parquet``; results go under ``out``."""
     log = read_table_stream(
         spark, source, "keyword_queries", schemas.KEYWORD_QUERIES, max_files_per_trigger=max_files_per_trigger
     )
-    once = log.withWatermark("asked_at", lateness).dropDuplicatesWithinWatermark(["query_id"])
-    keyed = once.select("asked_at", keyword_of("query_text").alias("keyword")).where(F.col("keyword").isNotNull())
-    counts = keyed.groupBy(F.window("asked_at", "1 hour"), "keyword").agg(F.count(F.lit(1)).alias("searches"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.col("window.start").alias("hour"), "keyword", "searches")
-        write_batch(rows, out, "counts", batch_id)
+        own = batch_path(out, "searches", batch_id)
+        searches_of(batch).write.mode("overwrite").partitionBy("day").parquet(own)
+        stored = read_batches(batch.sparkSession, out, "searches", SEARCH)
+        new = stored.where(F.col("batch") == batch_id)
+        days = [r.day for r in new.select("day").distinct().collect()]
+        touched = new.select("hour", "keyword").distinct()
+        counts = (
+            stored.where(F.col("day").isin(days)).join(touched, ["hour", "keyword"], "left_semi")
+            .groupBy("hour", "keyword").agg(F.count_distinct("query_id").alias("searches"))
+        )
+        write_batch(counts, out, "counts", batch_id)
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    writer = log.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
