@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Passages of several lines stay where they come first."""
+    """Passages of several lines, or of one long line, stay only where they come first."""
     return remove_repeated_chunks(docs).select(docs.columns)
 
 

@@ -67,7 +67,7 @@ def pack_windows(spark: SparkSession, path: str, tokenizer: str | None = None, l
 
 
 def drop_repeated_passages(spark: SparkSession, path: str) -> DataFrame:
-    """All documents without the passages of several lines that an earlier document has."""
+    """All documents without the passages, of several lines or one long line, that an earlier place has."""
     return remove_repeated_chunks(_table(spark, path, "documents"))
 
 

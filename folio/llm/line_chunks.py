@@ -1,7 +1,7 @@
-"""Remove passages of several lines that other documents, or earlier places, have word for word.
+"""Remove passages that other documents, or earlier places, have word for word.
 
-Lines are grouped into chunks whose limits depend on the lines around them and not on their place in the document. A
-passage copied into another document therefore falls into the same chunks there, but for its first and last lines.
+A passage is two neighbouring lines or more, or a single line of over 50 words. Each pair of neighbouring lines is looked
+up by itself, so a shared run of lines is found in its whole length, wherever it begins and ends.
 """
 
 from __future__ import annotations
@@ -12,64 +12,66 @@ from pyspark.sql import functions as F
 from folio.llm import rows
 from folio.sources import storage
 
+LONG_LINE = r"\A\s*+(?:\S++\s++){50}\S"  # over 50 words
+
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, start, n_lines, chunk) of each chunk of two lines or more; `start` counts lines from 0.
+    """(doc_id, text_hash, start, end, digest) of each pair of neighbouring lines and of each long line.
 
-    A rolling hash covers each line and the one before. A chunk ends where it is smaller than at both neighbours,
-    which is after three lines on average and never after one.
+    `start` and `end` count lines from 0. Blank lines are passed over: a pair spans those between its two lines.
     """
     d = docs.where("text is not null").withColumn("lines", F.split("text", "\n"))
-    d = d.withColumn("lines_hashed", F.transform("lines", lambda line: F.xxhash64(line)))
-    before = F.concat(F.array(F.lit(0).cast("long")), F.slice("lines_hashed", 1, F.size("lines_hashed") - 1))
-    d = d.withColumn("hashes", F.zip_with(before, "lines_hashed", lambda a, b: F.xxhash64(a, b)))
-
-    def ends_chunk(hash_: Column, i: Column) -> Column:
-        least = (hash_ < F.get("hashes", i - 1)) & (hash_ <= F.get("hashes", i + 1))
-        return F.when((i == F.size("hashes") - 1) | least, i + 1)
-
-    d = d.withColumn("ends", F.filter(F.transform("hashes", ends_chunk), lambda e: e.isNotNull()))
-    d = d.withColumn("starts", F.concat(F.array(F.lit(0)), F.slice("ends", 1, F.size("ends") - 1)))
-    text_of = lambda s, e: F.struct(s.alias("start"), (e - s).alias("n_lines"), F.array_join(F.slice("lines", s + 1, e - s), "\n").alias("chunk"))
-    d = d.select("doc_id", "text_hash", F.size("lines").alias("n"), F.zip_with("starts", "ends", text_of).alias("chunks"))
+    d = d.withColumn("lines", F.transform("lines", lambda line, i: F.struct(i.alias("at"), line.alias("line"))))
+    d = d.withColumn("lines", F.filter("lines", lambda x: F.trim(x["line"], F.lit(" \t\r")) != ""))
+    n_pairs = F.greatest(F.size("lines") - 1, F.lit(0))
+
+    def pair(a: Column, b: Column) -> Column:
+        digest = F.unhex(F.sha2(F.concat(a["line"], F.lit("\n"), b["line"]), 256))
+        return F.struct(a["at"].alias("start"), (b["at"] + 1).alias("end"), digest.alias("digest"))
+
+    def alone(x: Column) -> Column:
+        return F.struct(x["at"].alias("start"), (x["at"] + 1).alias("end"), F.unhex(F.sha2(x["line"], 256)).alias("digest"))
+
+    pairs = F.zip_with(F.slice("lines", 1, n_pairs), F.slice("lines", 2, n_pairs), pair)
+    long_lines = F.transform(F.filter("lines", lambda x: x["line"].rlike(LONG_LINE)), alone)
+    d = d.select("doc_id", "text_hash", F.concat(pairs, long_lines).alias("chunks"))
     # The outer form, because Spark guards the plain one with a filter that computes all of the above once more.
-    return d.select("doc_id", "text_hash", F.inline_outer("chunks")).where("n_lines > 1")
+    return d.select("doc_id", "text_hash", F.inline_outer("chunks")).where("digest is not null")
 
 
 def find_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, removed): the chunks, as (start, n_lines), that a document has to give up.
+    """(doc_id, text_hash, removed): the lines, as sorted runs (start, end), that a document has to give up.
 
     Of equal chunks the first stays: the one with the smallest doc_id, and there the one nearest to the start.
-    Hashes only choose which chunks are looked at; they are then compared byte by byte. Counting hashes first keeps
-    the text of chunks that occur once, which is most of it, out of the comparison.
+    Chunks are equal if their SHA-256 digests are, which keeps their text out of the comparison.
     """
-    chunks = _chunks(rows.keyed(docs)).withColumn("hash", F.xxhash64("chunk"))
-    place = F.struct("doc_id", "text_hash", "start")
-    repeated = chunks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("hash")
-    # Written once, since it is read twice: the text would otherwise be shuffled for either use.
+    # Written once, since it is read twice.
     path = storage.scratch_path(docs.sparkSession, "repeated-chunks")
-    chunks.join(repeated, "hash", "left_semi").write.parquet(path)
-    several = docs.sparkSession.read.parquet(path)
-    firsts = several.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
-    copies = several.join(firsts, ["hash", "chunk"]).where(place != F.col("first"))
-    removed = F.sort_array(F.collect_set(F.struct("start", "n_lines"))).alias("removed")
-    return copies.groupBy(*rows.KEY).agg(removed)
+    _chunks(rows.keyed(docs)).write.parquet(path)
+    chunks = docs.sparkSession.read.parquet(path)
+    place = F.struct("doc_id", "text_hash", "start")
+    firsts = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    copies = chunks.join(firsts.drop("last"), "digest").where(place != F.col("first"))
+    return copies.groupBy(*rows.KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """`docs` without repeated passages in `text`, and with `n_removed_lines`.
 
-    A single line that repeats stays. All rows stay, also those left
-    with an empty text, and a null text stays null. Rows with equal id and text count as one document, so repeated
-    rows do not take text from each other. Columns `n_chars`, if there, and `text` are the only ones that change.
+    A single line of up to 50 words that repeats stays. For every line that goes, an equal one stays at an earlier
+    place. All rows stay, also those left with an empty text, and a null text stays null. Rows with equal id and text
+    count as one document, so repeated rows do not take text from each other. Columns `n_chars`, if there, and `text`
+    are the only ones that change.
     """
     found = rows.with_found(docs, find_repeated_chunks(docs))
     found = found.withColumn("lines", F.split("row.text", "\n"))
+    # Runs may overlap, but a later one never ends before an earlier one. What lies between two neighbours is kept.
     ends = F.concat(F.transform("removed", lambda r: r["start"]), F.array(F.size("lines")))
-    starts = F.concat(F.array(F.lit(0)), F.transform("removed", lambda r: r["start"] + r["n_lines"]))
-    kept = F.flatten(F.zip_with(starts, ends, lambda s, e: F.slice("lines", s + 1, e - s)))
-    found = found.withColumn("kept", F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")))
-    n_removed = F.coalesce(F.aggregate("removed", F.lit(0), lambda n, r: n + r["n_lines"]), F.lit(0))
+    starts = F.concat(F.array(F.lit(0)), F.transform("removed", lambda r: r["end"]))
+    kept = F.flatten(F.zip_with(starts, ends, lambda s, e: F.slice("lines", s + 1, F.greatest(e - s, F.lit(0)))))
+    found = found.withColumn("kept_lines", kept)
+    found = found.withColumn("kept", F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join("kept_lines", "\n")))
+    n_removed = F.when(F.col("removed").isNull(), 0).otherwise(F.size("lines") - F.size("kept_lines"))
     changed = {"text": F.col("kept")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("removed").isNull(), F.col("row.n_chars")).otherwise(F.length("kept"))

@@ -76,6 +76,38 @@ def test_repeated_passages_go_and_the_rest_stays(spark, docs_of, prose):
     assert kept[900]["text"] is None and kept[901]["text"] == ""
 
 
+def without_copies(docs):
+    """For each document, the lines left when every pair of lines and every line of over 50 words goes where it comes again."""
+    seen = set()
+    for doc_id, text in docs:
+        lines = text.split("\n")
+        filled = [i for i, line in enumerate(lines) if line.strip()]
+        chunks = [(i, j + 1, (lines[i], lines[j])) for i, j in zip(filled, filled[1:], strict=False)]
+        chunks += [(i, i + 1, lines[i]) for i in filled if len(lines[i].split()) > 50]
+        gone = set()
+        for start, end, chunk in sorted(chunks, key=lambda c: c[:2]):
+            gone |= set(range(start, end)) if chunk in seen else set()
+            seen.add(chunk)
+        yield doc_id, "\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)
+
+
+def test_passages_of_any_number_of_lines_go(docs_of, prose):
+    line = lambda n: prose(n).replace("\n", " ")
+    own = lambda: "\n".join(line(7) for _ in range(3))
+    docs = []
+    for n_lines in range(1, 6):
+        for n_words in (9, 50, 51):
+            passage = "\n".join(line(n_words) for _ in range(n_lines))
+            before, after = own(), own()
+            docs += [(len(docs), f"{own()}\n{passage}\n{own()}"), (len(docs) + 1, f"{before}\n{passage}\n{after}")]
+            whole = n_lines > 1 or n_words > 50
+            assert list(without_copies(docs))[-1][1] == (f"{before}\n{after}" if whole else docs[-1][1])
+    a, b, c = line(8), line(8), line(60)
+    docs += [(100, f"{a}\n\n{b}\n{c}"), (101, f"{own()}\n\n{a}\n\n{b}\n\n{own()}"), (102, f"\n{a}\n\n{own()}\n\n{c}\n"), (103, "\n".join([a, b] * 4))]
+    got = sorted((r["doc_id"], r["text"], r["n_removed_lines"]) for r in remove_repeated_chunks(docs_of(docs)).collect())
+    assert got == list(without_copies(docs))
+
+
 def plain_measures(text):
     words = re.findall("[^\x20\x09-\x0d]+", text or "")
     lines = [line for line in (text or "").split("\n") if re.search("[^\x20\x09-\x0d]", line)]
