@@ -87,7 +87,10 @@ def learn_weights(pages: DataFrame, n_pages: int = 2000) -> dict[str, float]:
 
 
 def main_text(html: str, weights: dict[str, float]) -> str:
-    """The blocks of the best stretch, each with single spaces inside, joined by an empty line."""
+    """The blocks of the best stretch, each with single spaces inside, joined by an empty line.
+
+    Parts that are never main text are left out and score nothing, so a stretch runs across a box inside an article.
+    """
     word, other = weights.get("", 1.0), -1.0
     best, total = 0.0, 0.0
     start = first = last = 0
@@ -96,11 +99,10 @@ def main_text(html: str, weights: dict[str, float]) -> str:
         if total <= 0:
             total, start = 0.0, len(parts)
         if kind == "tag":
-            total += weights.get(value, other)
+            total += 0.0 if aside else weights.get(value, other)
             parts.append(None if value.lstrip("/") in BLOCKS else " " if value == "br" else "")
         else:
-            n_words = len(value.split())
-            total += -word * n_words if aside else word * n_words
+            total += 0.0 if aside else word * len(value.split())
             parts.append("" if aside else value)
         if total > best:
             best, first, last = total, start, len(parts)
