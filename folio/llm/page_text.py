@@ -29,35 +29,81 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?([^\"'>]+)", re.IGNORECASE)
 # Elements that hold others. The innermost one that is open is the place of a word.
 PLACES = frozenset("html head body title nav header footer aside form div section article main ul ol table figure button select dialog".split())
 MAIN = frozenset(("article", "main"))
+NEVER_ASIDE = MAIN | {"html", "body"}
 # Elements that start a new block of text.
 BLOCKS = PLACES | frozenset("p h1 h2 h3 h4 h5 h6 li tr td th dl dt dd pre blockquote hr address figcaption caption summary details".split())
 # Elements and names of parts that never belong to the main text, for pages unlike those that weights come from.
-ASIDE = frozenset("head title nav footer aside form button select dialog".split())
+ASIDE = frozenset("head title nav footer aside button select dialog".split())
 ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header menu"
-    " nav navbar navigation newsletter notice popup promo related search share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu"
+    " nav navbar navigation newsletter notice popup promo related search share sidebar social sponsor sponsored subscribe"
+    " ad-banner ad-container ad-slot ad-wrapper comment-form comment-list comments-area cookie-banner cookie-consent"
+    " cookie-notice main-menu main-nav main-navigation nav-menu newsletter-signup related-articles related-links"
+    " related-posts search-form share-buttons site-footer site-header site-nav site-navigation social-links social-share"
+    " top-nav".split()
 )
 
 
+def _names(attributes: str) -> set[str]:
+    """The whole class names, id and role of an element, without numbers at their ends."""
+    return {w.rstrip("-0123456789") for value in NAMED.findall(attributes) for w in value.lower().replace("_", "-").split()}
+
+
+def _side_parts(places: list[tuple[str, int, str]], n_words: list[int]) -> tuple[list[bool], list[bool]]:
+    """For each place (name, number of the place around it, attributes): is it never main text, is it marked as such?
+
+    The page's main element, its first article and what holds these are no side parts, whatever their names. Nor is a
+    form with most of the page's words, since some pages are one form.
+    """
+    first_main = next((i for i, place in enumerate(places) if place[0] == "main"), 0)
+    first_article = next((i for i, place in enumerate(places) if place[0] == "article" and i > first_main), 0)
+    holders = {0}
+    for i in (first_main, first_article):
+        while i not in holders:
+            holders.add(i)
+            i = places[i][1]
+    aside, main = [False], [False]
+    for i, (name, around, attributes) in enumerate(places[1:], 1):
+        named = _names(attributes) if attributes else set()
+        own = name in ASIDE or bool(named & ASIDE_NAMES) or (name == "header" or "header" in named) and not main[around]
+        aside.append(i not in holders and (aside[around] or own and name not in NEVER_ASIDE))
+        main.append(main[around] or name in MAIN)
+    if any(place[0] == "form" for place in places):
+        held = [0 if side else n for side, n in zip(aside, n_words, strict=True)]
+        for i in range(len(places) - 1, 0, -1):
+            held[places[i][1]] += held[i]
+        for i, (name, around, _) in enumerate(places[1:], 1):
+            aside[i] = i not in holders and (aside[i] or aside[around] or name == "form" and 2 * held[i] <= held[0])
+    return aside, main
+
+
 def tokens(html: str) -> Iterator[tuple[str, str, bool, bool]]:
     """(kind, value, inside a part that is never main text, inside a marked main text) of each tag and text."""
-    open_places: list[tuple[str, bool, bool]] = [("body", False, False)]
+    places, n_words, opened = [("body", 0, "")], [0], [0]
+    listed: list[tuple[str, str, int]] = []
     for found in TOKEN.finditer(html):
-        _, aside, main = open_places[-1]
+        at = opened[-1]
         if text := found["text"]:
-            yield "text", text, aside, main
+            n_words[at] += len(text.split())
+            listed.append(("text", text, at))
         elif tag := found["tag"]:
             tag = tag.lower()
             name = tag.lstrip("/")
             if name in PLACES and tag[0] != "/":
-                named = {w for value in NAMED.findall(found["attributes"]) for w in re.split(r"[^a-z]+", value.lower())}
-                aside = aside or name in ASIDE or bool(named & ASIDE_NAMES) or name == "header" and not main
-                open_places.append((name, aside, main or name in MAIN))
+                if name == "body":
+                    del opened[1:]  # the head may lack its end tag
+                at = len(places)
+                places.append((name, opened[-1], found["attributes"]))
+                n_words.append(0)
+                opened.append(at)
             elif name in PLACES:
-                at = next((i for i in range(len(open_places) - 1, 0, -1) if open_places[i][0] == name), None)
-                if at is not None:
-                    del open_places[at:]
-            yield "tag", tag, aside, main
+                closed = next((i for i in range(len(opened) - 1, 0, -1) if places[opened[i]][0] == name), None)
+                if closed is not None:
+                    del opened[closed:]
+            listed.append(("tag", tag, at))
+    aside, main = _side_parts(places, n_words)
+    for kind, value, at in listed:
+        yield kind, value, aside[at], main[at]
 
 
 def learn_weights(pages: DataFrame, n_pages: int = 2000) -> dict[str, float]:

@@ -29,3 +29,37 @@ def test_a_box_inside_an_article_does_not_cut_it(box, holder):
     article = f"<h1>{title}</h1><p>{lead}</p>{BOXES[box]}<p>{body}</p>{BOXES[box]}<p>{end}</p>"
     page = f"<html><body><nav><a>Home</a></nav><{holder}>{article}</{holder}><footer>Imprint</footer></body></html>"
     assert main_text(page, WEIGHTS) == "\n\n".join([title, lead, body, end])
+
+
+TITLE, BODY = words("title", 4), words("body", 60)
+CONTENT = f"<h1>{TITLE}</h1><p>{BODY}</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<body class="no-sidebar"><div>{CONTENT}</div></body>',
+        f'<body class="search"><div>{CONTENT}</div></body>',
+        f'<html class="share"><head><title>x</title><body><div>{CONTENT}</div></body></html>',
+        f'<div id="content" class="has-sidebar">{CONTENT}</div>',
+        f'<div><div class="article-header"><h1>{TITLE}</h1></div><p>{BODY}</p></div>',
+        f'<article><div class="header"><h1>{TITLE}</h1></div><p>{BODY}</p></article>',
+        f'<form><div class="nav">Home</div><div>{CONTENT}</div><footer>Imprint</footer></form>',
+        f'<div class="share"><main class="comment"><div class="social"><article class="ad">{CONTENT}</article></div></main></div>',
+        f'<form class="search"><article>{CONTENT}</article></form>',
+    ],
+)
+def test_names_and_forms_around_the_main_text_do_not_hide_it(page):
+    assert main_text(page, WEIGHTS) == f"{TITLE}\n\n{BODY}"
+
+
+@pytest.mark.parametrize(
+    "side",
+    [
+        '<div class="wide sidebar">{}</div>', '<div id="comments"><article class="comment">{}</article></div>', "<form><p>{}</p></form>",
+        '<div class="ad-12">{}</div>', '<div class="cookie_banner">{}</div>', '<div role="navigation">{}</div>', '<section class="related"><article>{}</article></section>',
+    ],
+)
+def test_side_parts_stay_out(side):
+    page = f"<body><article>{CONTENT}</article>{side.format(words('side', 40))}</body>"
+    assert main_text(page, WEIGHTS) == f"{TITLE}\n\n{BODY}"
