@@ -132,6 +132,8 @@ def _trimmed(rows: pd.DataFrame) -> pd.DataFrame:
     at = np.flatnonzero(np.arange(len(row)) + LENGTH <= (begin + size)[row])
     _, kind, times = np.unique(hash_windows(np.frombuffer(joined, np.uint8), LENGTH)[at], return_inverse=True, return_counts=True)
     at = at[times[kind] > 1]
+    if not len(at):
+        return rows.iloc[:0]
     kept, first = np.unique(row[at], return_index=True)
     low, high = at[first], at[np.append(first[1:], len(at)) - 1] + LENGTH
     rows = rows.iloc[kept]
@@ -143,7 +145,9 @@ def _removed(rows: pd.DataFrame) -> pd.DataFrame:
     whole, rows = _take_copies(rows)
     found = [whole]
     if len(rows):
-        whole, rows = _take_copies(_trimmed(rows))
+        rows = _trimmed(rows)
+    if len(rows):
+        whole, rows = _take_copies(rows)
         found.append(whole)
     # What is left differs between documents, but has windows in common.
     # One suffix array takes whole anchors, until they have SORTED_AT_ONCE bytes together.

@@ -45,6 +45,16 @@ def test_cuts_match_a_search_for_every_window(docs_of, prose, bucket_bytes):
     assert cut_repeated_strings(docs_of([])).count() == 0
 
 
+@pytest.mark.parametrize("n_shared", [30, 49])
+def test_strings_shorter_than_a_window_are_not_cut(docs_of, prose, n_shared):
+    docs = []
+    for _ in range(20):
+        shared = prose(40).replace("é", "e")[:n_shared]  # one byte each
+        docs += [(len(docs) + k, f"{prose(12)} {k}{shared}{k} {prose(12)}") for k in range(2)]
+    got = cut_repeated_strings(docs_of(docs)).collect()
+    assert sorted((r["doc_id"], r["spans"], bytes(r["kept"]).decode()) for r in got) == [(i, [], t) for i, t in docs]
+
+
 def test_suffixes_come_in_order():
     rng = random.Random(1)
     for _ in range(500):
