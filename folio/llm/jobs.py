@@ -14,6 +14,7 @@ from folio.llm.packing import pack_documents
 from folio.llm.page_text import extract_main_text, learn_weights
 from folio.llm.quality import measure_quality
 from folio.llm.repeated_strings import cut_repeated_strings
+from folio.llm.secret_scan import KINDS, find_secrets
 from folio.llm.shards import assign_shards
 from folio.llm.token_files import read_token_files, with_checksums, write_token_files
 from folio.llm.toxicity import score_toxicity, train_toxicity
@@ -98,3 +99,13 @@ def rate_toxicity(spark: SparkSession, path: str) -> DataFrame:
     model = train_toxicity(docs, _table(spark, path, "labels").where(~held_out()))
     scored = score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def scan_secrets(spark: SparkSession, path: str) -> DataFrame:
+    """How many credentials every document holds, and where."""
+    found = find_secrets(_table(spark, path, "documents"))
+    of_kind = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *[F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in KINDS],
+        F.sha2(listed(of_kind("assign", "access", "hex")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
