@@ -1,15 +1,11 @@
-"""The search service as a data source: page plans, fetching, and landed pages.
+"""Page plans and landed pages.
 
-``plan_pages`` lists the requests, ``fetch_pages`` runs them in parallel over
-a caller-supplied client and lands each reply as an ``api_pages`` row, and
-``scan_items`` reads landed pages back and lists the items they carry.
+``plan_pages`` lists the requests for each topic, and ``scan_items`` reads
+landed pages back and lists the items they carry.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,57 +59,6 @@ WHERE COALESCE(t.max_results, 500) > 0
 """
 
 
-Fetch = Callable[[str, int, int], tuple[int, str | None]]
-
-
-def fetch_pages(
-    plan: DataFrame,
-    fetch: Fetch,
-    load_id: int,
-    partitions: int = 8,
-    retries: int = 2,
-) -> DataFrame:
-    """Request every planned page and return one ``api_pages`` row per attempt.
-
-    ``fetch(search_key, start_index, page_len)`` returns ``(http_status, body)``
-    and may raise; a raised error is recorded as status 0 with no body. A page
-    that fails is retried up to ``retries`` more times, each attempt its own
-    row. ``partitions`` caps how many requests run at once. Spark may rerun a
-    task, so the caller lands the result (writes it) before reading it; the
-    ``fetch_id`` of an attempt is a hash of run, page and request time.
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            rows = []
-            for r in b.itertuples(index=False):
-                for _ in range(retries + 1):
-                    asked = pd.Timestamp.now(tz="UTC")
-                    try:
-                        status, body = fetch(r.search_key, int(r.start_index), int(r.page_len))
-                    except Exception:
-                        status, body = 0, None
-                    rows.append((r.search_ord, r.search_key, r.start_index, r.page_len, asked,
-                                 pd.Timestamp.now(tz="UTC"), status, body))
-                    if status == 200:
-                        break
-            yield pd.DataFrame(rows, columns=[
-                "search_ord", "search_key", "start_index", "max_results", "fetched_at",
-                "landed_at", "http_status", "body",
-            ])
-
-    schema = (
-        "search_ord bigint, search_key string, start_index int, max_results int, "
-        "fetched_at timestamp, landed_at timestamp, http_status int, body string"
-    )
-    attempts = plan.repartition(partitions, "search_ord").mapInPandas(run, schema)
-    return attempts.select(
-        F.abs(F.xxhash64(F.lit(load_id), "search_ord", "start_index", "fetched_at")).alias("fetch_id"),
-        F.lit(load_id).cast("int").alias("load_id"),
-        "search_ord", "search_key", "start_index", "max_results", "fetched_at", "landed_at",
-        "http_status", "body",
-    )
-
-
 def parsed_object(body: Column) -> Column:
     """A reply body as a VARIANT; NULL unless the whole text is one JSON object.
 
