@@ -1,10 +1,11 @@
 """Fetch health per topic and run, kept current as landed pages stream in.
 
-Every micro-batch lands its attempts (without bodies) in an attempt store,
-then recomputes the health of the topics it touched from all their stored
-attempts. A copy of an attempt that lands again, in the same or a later
-batch, is dropped by ``fetch_id``, so repeated rows count once whenever they
-land, and a late attempt updates its topic's counts when it arrives.
+Spark's state store keeps the distinct attempts of every page, without their
+bodies. A micro-batch reads its own rows only, updates the pages they belong
+to, and writes these pages' new counts. Copies of an attempt count once
+whenever they land, since a set holds them, and a late attempt changes its
+page's counts when it arrives. Topics are summed up from pages on reading, so
+a topic with very many pages is no single key of the stream.
 """
 
 from __future__ import annotations
@@ -18,55 +19,51 @@ from folio import schemas
 from folio.sources.pages import accept_repeated_keys, parsed_object
 from folio.streaming.common import latest_per_key, read_batches, read_table_stream, write_batch
 
-ATTEMPT = T.StructType([
-    T.StructField("fetch_id", T.LongType()), T.StructField("load_id", T.IntegerType()),
-    T.StructField("search_ord", T.LongType()), T.StructField("search_key", T.StringType()),
-    T.StructField("start_index", T.IntegerType()), T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("failed", T.BooleanType()), T.StructField("usable", T.BooleanType()),
-    T.StructField("n_items", T.LongType()),
-])
+PAGE = ["load_id", "search_ord", "start_index"]
 
-HEALTH = T.StructType([
+PAGE_HEALTH = T.StructType([
     T.StructField("load_id", T.IntegerType()), T.StructField("search_ord", T.LongType()),
-    T.StructField("search_key", T.StringType()), T.StructField("attempts", T.LongType()),
-    T.StructField("failures", T.LongType()), T.StructField("pages_ok", T.LongType()),
-    T.StructField("items", T.LongType()), T.StructField("last_fetched_at", T.TimestampType()),
+    T.StructField("start_index", T.IntegerType()), T.StructField("search_key", T.StringType()),
+    T.StructField("attempts", T.LongType()), T.StructField("failures", T.LongType()),
+    T.StructField("usable", T.BooleanType()), T.StructField("items", T.LongType()),
+    T.StructField("last_fetched_at", T.TimestampType()),
 ])
 
 
 def attempts_of(pages: DataFrame) -> DataFrame:
-    """One row per distinct attempt with its failure flag, usability and item count."""
+    """Each landed attempt with its failure flag, usability and item count instead of its body."""
     doc = parsed_object(F.col("body"))
     usable = (F.col("http_status") == 200) & doc.isNotNull()
     items = F.size(F.try_variant_get(doc, "$.items", "array<variant>"))
-    return pages.dropDuplicates(["fetch_id"]).select(
-        "fetch_id", "load_id", "search_ord", "search_key", "start_index", "fetched_at",
+    return pages.select(
+        *PAGE, "search_key", "fetched_at", "fetch_id",
         ((F.col("http_status") != 200) | F.col("body").isNull()).alias("failed"),
         F.coalesce(usable, F.lit(False)).alias("usable"),
         F.when(usable, F.greatest(F.coalesce(items, F.lit(0)), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("n_items"),
     )
 
 
-def health_of(attempts: DataFrame) -> DataFrame:
-    """Health per (load_id, search_ord) from distinct attempts."""
-    best = (
-        attempts.where("usable")
-        .groupBy("load_id", "search_ord", "start_index")
-        .agg(F.max(F.struct("fetched_at", "fetch_id", "n_items")).alias("b"))
-        .groupBy("load_id", "search_ord")
-        .agg(F.count(F.lit(1)).alias("pages_ok"), F.sum("b.n_items").alias("items"))
-    )
-    per = attempts.groupBy("load_id", "search_ord").agg(
-        F.min("search_key").alias("search_key"),
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_if("failed").alias("failures"),
-        F.max("fetched_at").alias("last_fetched_at"),
+def page_health(attempts: DataFrame) -> DataFrame:
+    """Health per page; on a stream, the set of each page's attempts is the state that is kept.
+
+    A page's items are those of its latest usable attempt.
+    """
+    attempt = F.struct("fetched_at", "fetch_id", "failed", "usable", "n_items")
+    pages = attempts.groupBy(*PAGE).agg(F.min("search_key").alias("search_key"), F.collect_set(attempt).alias("tries"))
+    best = F.array_max(F.filter("tries", lambda t: t["usable"]))
+    return pages.select(
+        *PAGE, "search_key", F.size("tries").cast("bigint").alias("attempts"),
+        F.size(F.filter("tries", lambda t: t["failed"])).cast("bigint").alias("failures"),
+        best.isNotNull().alias("usable"), F.coalesce(best["n_items"], F.lit(0)).alias("items"),
+        F.array_max("tries")["fetched_at"].alias("last_fetched_at"),
     )
-    out = per.join(best, ["load_id", "search_ord"], "left")
-    return out.select(
-        "load_id", "search_ord", "search_key", "attempts", "failures",
-        F.coalesce("pages_ok", F.lit(0)).cast("bigint").alias("pages_ok"),
-        F.coalesce("items", F.lit(0)).cast("bigint").alias("items"), "last_fetched_at",
+
+
+def topic_health(pages: DataFrame) -> DataFrame:
+    """Health per (load_id, search_ord) from its pages."""
+    return pages.groupBy("load_id", "search_ord").agg(
+        F.min("search_key").alias("search_key"), F.sum("attempts").alias("attempts"), F.sum("failures").alias("failures"),
+        F.count_if("usable").alias("pages_ok"), F.sum("items").alias("items"), F.max("last_fetched_at").alias("last_fetched_at"),
     )
 
 
@@ -81,20 +78,17 @@ def start(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(attempts_of(batch), out, "attempts", batch_id)
-        touched = batch.select("load_id", "search_ord").distinct()
-        stored = read_batches(spark, out, "attempts", ATTEMPT).drop("batch")
-        mine = stored.join(touched, ["load_id", "search_ord"], "left_semi").dropDuplicates(["fetch_id"])
-        write_batch(health_of(mine), out, "health", batch_id)
+        write_batch(batch, out, "page_health", batch_id)
 
-    writer = pages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    writer = page_health(attempts_of(pages)).writeStream.outputMode("update")
+    writer = writer.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def current_health(spark: SparkSession, out: str) -> DataFrame:
-    """The latest health row of every (load_id, search_ord)."""
-    return latest_per_key(read_batches(spark, out, "health", HEALTH), ["load_id", "search_ord"])
+    """Health of every (load_id, search_ord), from the latest counts of its pages."""
+    return topic_health(latest_per_key(read_batches(spark, out, "page_health", PAGE_HEALTH), PAGE))
 
 
 FETCH_HEALTH_SQL = """
