@@ -41,6 +41,26 @@ def test_batch_regex_search_matches_checking_every_book(spark):
             assert got[r.t][2] == want.get(r.t, 0), r.t
 
 
+def test_patterns_without_literal_text_are_counted_in_scans(spark):
+    books = spark.createDataFrame([("a", "Ab", "X"), ("b", None, "yy"), ("c", "", None), ("d", "zz9", "Q")], "book_id string, book_title string, book_authors string")
+    patterns = ["", ".*", "[a-c]", r"\d", "^.$", "(x|.{2})", "^$"]
+    log = spark.createDataFrame([(i, "browse", p) for i, p in enumerate([*patterns, "(x", None])], "query_id long, mode string, query_text string")
+    got = {r.query_text: (r.valid, r.hits) for r in S.batch_regex_search(books, log).collect()}
+    assert got == {"": (True, 4), ".*": (True, 4), "[a-c]": (True, 1), r"\d": (True, 1), "^.$": (True, 2), "(x|.{2})": (True, 3), "^$": (True, 1), "(x": (False, None)}
+    counted = S._hits_of_every_book(spark.createDataFrame([(p,) for p in patterns], "text string"), books, at_once=2)
+    assert {r.text: r.hits for r in counted.collect()} == {p: got[p][1] for p in patterns}
+
+
+def test_only_grams_that_searches_look_for_leave_the_scan(spark):
+    books = spark.read.parquet(f"{data_dir('sf0.01')}/books.parquet").select("book_id", "book_title")
+    wanted = spark.createDataFrame([("RIV",), ("Q",), ("ZZZ",)], "gram string")
+    kept = S.wanted_grams(books, ["book_title"], wanted)
+    titles = [r.book_title.upper() for r in books.collect()]
+    assert kept.count() == sum(("RIV" in t) + ("Q" in t) + ("ZZZ" in t) for t in titles)
+    many = spark.range(3_000_000).select(F.col("id").cast("string").alias("gram"))
+    assert S.gram_filter(many).count() <= S.FILTER_WORDS  # the filter does not grow with the log
+
+
 def test_regex_literals():
     assert S.regex_literals("python") == ["python"]
     assert S.regex_literals("(data|signal)") == ["data", "signal"]
