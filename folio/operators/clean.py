@@ -164,17 +164,23 @@ def validate_items(items: DataFrame) -> DataFrame:
     return validate(items).select("search_ord", "start_index", "item_pos", "book_id", "reject_reason")
 
 
-def quarantine(validated: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Rejected items with their reason and item text, for the quarantine table.
+def verdicts(validated: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Every item's key and verdict, with the item's text if it is rejected.
 
     ``keep`` names extra input columns to carry along.
     """
-    return validated.where(F.col("reject_reason").isNotNull()).select(
+    text = F.when(F.col("reject_reason").isNotNull(), F.coalesce(F.to_json("v"), F.lit("null")))
+    return validated.select(
         "load_id", "search_ord", "search_key", "start_index", "item_pos", "book_id", "reject_reason",
-        F.coalesce(F.to_json("v"), F.lit("null")).alias("item"), *keep,
+        text.alias("item"), *keep,
     )
 
 
+def quarantine(validated: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Rejected items with their reason and item text, for the quarantine table."""
+    return verdicts(validated.where(F.col("reject_reason").isNotNull()), keep)
+
+
 def _display_list(arr: Column) -> Column:
     return F.when(F.size(arr) > 0, F.array_join(arr, ", ")).otherwise(F.lit(S.DEFAULT_LIST))
 

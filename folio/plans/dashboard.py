@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from folio.operators import summaries as M
 from folio.plans import catalog_jobs as J
 from folio.sources import storage
 from folio.sources.catalog_io import resolve_root, table_path, write_tables
 
-VIEWS = (
+#: Views computed from the catalog.
+ANALYSES = (
     J.count_books,
     J.label_years,
     J.format_share,
@@ -18,7 +22,6 @@ VIEWS = (
     J.long_recent_books,
     J.deep_discounts,
     J.pages_by_format,
-    J.pages_by_format_share,
     J.prolific_authors,
     J.large_publishers,
     J.pages_by_category,
@@ -31,30 +34,41 @@ VIEWS = (
     J.price_by_format,
     J.rating_outliers,
     J.best_rated_large_publishers,
-    J.priciest_books_summary,
-    J.largest_publishers_summary,
-    J.best_rated_publishers_summary,
-    J.long_recent_books_summary,
-    J.deep_discounts_summary,
-    J.many_author_books_summary,
-    J.widely_rated_books_summary,
-    J.busy_author_years_summary,
-    J.author_streaks_summary,
-    J.multi_publisher_author_years_summary,
-    J.rating_outliers_summary,
-    J.best_rated_large_publishers_summary,
 )
 
+#: Views computed from another view: the step, and the view it takes.
+DERIVED = {
+    "pages_by_format_share": (M.pages_by_format_share, "pages_by_format"),
+    "priciest_books_summary": (M.priciest_books_summary, "priciest_books"),
+    "largest_publishers_summary": (M.largest_publishers_summary, "largest_publishers"),
+    "best_rated_publishers_summary": (M.best_rated_publishers_summary, "best_rated_publishers"),
+    "long_recent_books_summary": (M.long_recent_books_summary, "long_recent_books"),
+    "deep_discounts_summary": (M.deep_discounts_summary, "deep_discounts"),
+    "many_author_books_summary": (M.many_author_books_summary, "many_author_books"),
+    "widely_rated_books_summary": (M.widely_rated_books_summary, "widely_rated_books"),
+    "busy_author_years_summary": (M.busy_author_years_summary, "busy_author_years"),
+    "author_streaks_summary": (M.author_streaks_summary, "author_streaks"),
+    "multi_publisher_author_years_summary": (M.multi_publisher_author_years_summary, "multi_publisher_author_years"),
+    "rating_outliers_summary": (M.rating_outliers_summary, "rating_outliers"),
+    "best_rated_large_publishers_summary": (M.best_rated_large_publishers_summary, "best_rated_large_publishers"),
+}
+
 
 def dashboard_refresh(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Publish each dashboard view under ``target`` as a table named after its job; returns rows per view.
 
     All views are computed from one version of the catalog, whatever is loaded
-    meanwhile, and appear together as one committed version.
+    meanwhile, and appear together as one committed version. Each analysis is
+    computed once: its summary reads what was written for it.
     """
     target = target or storage.scratch_path(spark, "dashboard")
     state = resolve_root(spark, path)
-    views = {job.__name__: job(spark, state) for job in VIEWS}
+    views = {job.__name__: job(spark, state) for job in ANALYSES}
+
+    def derived(step: Callable[[DataFrame], DataFrame], source: str) -> Callable[[str], DataFrame]:
+        return lambda version: step(spark.read.parquet(table_path(version, source)))
+
+    views |= {name: derived(*how) for name, how in DERIVED.items()}
     version, _ = write_tables(spark, {}, target, extra=views)
     counts = [(name, spark.read.parquet(table_path(version, name)).count()) for name in views]
     return spark.createDataFrame(counts, "view string, row_count bigint")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from folio import schemas as S
@@ -78,10 +78,15 @@ def load_catalog(
     written inputs and an executor loss recomputes only one stage.
     Readers switch to the new version when its commit marker appears; a
     stopped attempt leaves an uncommitted folder that readers ignore, so a
-    rerun simply starts a fresh attempt. Returns ``(table_name, row_count)``.
+    rerun simply starts a fresh attempt. All items and rejected ones are
+    counted while they are first written, for the table ``load_totals``.
+    Returns ``(table_name, row_count)``.
     """
+    seen = Observation()
+    items = C.validate(scan_item_variants(pages, load_id)).observe(
+        seen, F.count(F.lit(1)).alias("items"), F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"))
     with storage.staging(spark, target) as stage:
-        validated = stage("validated", C.validate(scan_item_variants(pages, load_id)))
+        validated = stage("validated", items)
         kept = stage("kept", C.dedupe(C.parse(validated)))
         run = LoadRun(load_id, validated, kept)
         tables = catalog_tables(
@@ -90,6 +95,7 @@ def load_catalog(
         extra = {
             QUARANTINE: C.quarantine(validated),
             "load_report": N.load_report(topics, validated, kept),
+            TOTALS: spark.createDataFrame([(load_id, seen.get["items"], seen.get["rejected"])], "load_id int, items long, rejected long"),
             VERSIONS: kept.select("book_id", F.lit(load_id).cast("int").alias("load_id")),
             RUNS: spark.createDataFrame([(load_id,)], "load_id int"),
         }
@@ -110,6 +116,7 @@ def read_load_extra(spark: SparkSession, target: str, name: str) -> DataFrame:
 VERSIONS = "book_versions"
 RUNS = "applied_runs"
 QUARANTINE = "quarantine"
+TOTALS = "load_totals"
 QUARANTINE_SCHEMA = (
     "load_id int, search_ord bigint, search_key string, start_index int, item_pos int, "
     "book_id string, reject_reason string, item string"

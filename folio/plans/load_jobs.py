@@ -49,10 +49,15 @@ def scan_items(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
 
 
 def validate_items(spark: SparkSession, path: str, load_id: int = 1, target: str | None = None) -> DataFrame:
-    """Each scanned item's verdict; rejected items go to the table ``quarantine`` under ``target``."""
-    validated = _validated(spark, path, load_id)
-    _stored(spark, C.quarantine(validated), _target(spark, target, "validated"), L.QUARANTINE)
-    return C.validate_items(validated)
+    """Each scanned item's verdict; rejected items go to the table ``quarantine`` under ``target``.
+
+    Items are scanned and validated once: verdicts are stored beside the
+    quarantine, with the text of rejected items.
+    """
+    target = _target(spark, target, "validated")
+    verdicts = _stored(spark, C.verdicts(_validated(spark, path, load_id)), target, "verdicts")
+    _stored(spark, verdicts.where("reject_reason is not null"), target, L.QUARANTINE)
+    return verdicts.select("search_ord", "start_index", "item_pos", "book_id", "reject_reason")
 
 
 def parse_items(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
@@ -108,8 +113,11 @@ def build_identifiers(spark: SparkSession, path: str, load_id: int = 1, target:
 
 
 def load_report(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:
-    validated = _validated(spark, path, load_id)
-    return N.load_report(read_topics(spark, path), validated, _kept(spark, path, load_id, "search_key"))
+    """Items imported, duplicate and rejected per topic, from one pass over the run's pages."""
+    verdicts = _validated(spark, path, load_id).select(*C.ARRIVAL, "book_id", "reject_reason")
+    verdicts = _stored(spark, verdicts, storage.scratch_path(spark, "report"), "verdicts")
+    kept = C.dedupe(verdicts.where("reject_reason is null").drop("reject_reason"))
+    return N.load_report(read_topics(spark, path), verdicts, kept)
 
 
 def reject_summary(spark: SparkSession, path: str, load_id: int = 1) -> DataFrame:

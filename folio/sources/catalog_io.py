@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,11 +108,28 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+#: Tables that are looked up by one column, sorted by it.
+SORTED_BY = {"books": "book_id", "book_authors": "book_id", "book_categories": "book_id", "industry_identifiers": "book_id"}
+
+
+def findable(name: str, df: DataFrame) -> DataFrameWriter:
+    """A writer that lets readers skip most of a table when they look for one key.
+
+    Each file is sorted, so that the range of keys in a Parquet row group is
+    narrow, and row groups carry a Bloom filter as large as their keys need.
+    """
+    key = SORTED_BY.get(name)
+    if key is None:
+        return df.write
+    writer = df.sortWithinPartitions(key).write.option(f"parquet.bloom.filter.enabled#{key}", "true")
+    return writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+
+
 def write_tables(
     spark: SparkSession,
     tables: dict[str, DataFrame],
     root: str,
-    extra: dict[str, DataFrame] | None = None,
+    extra: dict[str, DataFrame | Callable[[str], DataFrame]] | None = None,
     fmt: str = "parquet",
 ) -> tuple[str, DataFrame]:
     """Write catalog tables as one new committed version under ``root``.
@@ -121,17 +138,19 @@ def write_tables(
     taken from the written files. The commit marker is written last, so
     readers switch to the new version only once every table is complete.
     ``extra`` tables (quarantine, load report) are written into the same
-    version before the commit. Returns the version folder and a frame of
-    ``(table_name, row_count)``.
+    version before the commit, in their order; one given as a function of the
+    version folder can read those before it. Returns the version folder and a
+    frame of ``(table_name, row_count)``.
     """
     version = f"{root}/{storage.new_version_name()}"
     counts = []
     for name, df in tables.items():
         out = conform(df, schemas.CATALOG_TABLES[name]) if name in schemas.CATALOG_TABLES else df
-        out.write.mode("errorifexists").format(fmt).save(table_path(version, name))
+        findable(name, out).mode("errorifexists").format(fmt).save(table_path(version, name))
         if name in schemas.CATALOG_TABLES:
             counts.append((name, spark.read.format(fmt).load(table_path(version, name)).count()))
     for name, df in (extra or {}).items():
+        df = df(version) if callable(df) else df
         df.write.mode("errorifexists").format(fmt).save(table_path(version, name))
     storage.touch(spark, f"{version}/{storage.COMMIT_MARKER}")
     result = spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -150,10 +169,19 @@ def write_catalog(spark: SparkSession, cat: Catalog, root: str) -> DataFrame:
 def catalog_sql(spark: SparkSession, cat: Catalog, text: str, args: dict | None = None) -> DataFrame:
     """Run a SQL statement over the seven catalog tables, in Spark's dialect.
 
-    The tables are registered as temporary views under their own names; user
-    values should be passed as named parameters in ``args`` rather than
-    spliced into ``text``.
+    The tables go by their own names in ``text``; temporary views of the
+    caller that have such a name are back afterwards. User values should be
+    passed as named parameters in ``args`` rather than spliced into ``text``.
     """
-    for name, df in cat.tables().items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text, args=args) if args else spark.sql(text)
+    taken = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    callers = {name: spark.table(name) for name in cat.NAMES if name in taken}
+    try:
+        for name, df in cat.tables().items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(text, args=args) if args else spark.sql(text)
+    finally:
+        for name in cat.NAMES:
+            if name in callers:
+                callers[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 
 import pyarrow as pa
@@ -64,6 +65,34 @@ def test_catalog_sql_runs_any_statement(spark):
     assert df.collect()[0].n == len(links.merge(books[books.isEbook], on="book_id"))
 
 
+def test_catalog_sql_leaves_views_as_they_were(spark):
+    spark.range(3).createOrReplaceTempView("authors")
+    got = J.catalog_sql(spark, data_dir("odd"), "SELECT author_name FROM authors")
+    assert spark.table("authors").count() == 3 and not spark.catalog.tableExists("books")
+    assert got.count() == pq.read_table(f"{data_dir('odd')}/authors.parquet").num_rows
+    spark.catalog.dropTempView("authors")
+
+
+def test_looking_for_one_book_skips_row_groups(spark, tmp_out):
+    """Sorting narrows the groups that can hold an id; their Bloom filters rule out ids that are not there."""
+    books = spark.read.parquet(f"{data_dir('sf0.1')}/books.parquet").repartition(1)
+    path = f"{tmp_out}/books.parquet"
+    catalog_io.findable("books", books).option("parquet.block.size", 100_000).parquet(path)
+    groups = [pq.ParquetFile(f).metadata.num_row_groups for f in glob.glob(f"{path}/*.parquet")]
+    assert sum(groups) > 5
+
+    def rows_read(book_id):
+        found = spark.read.parquet(path).where(F.col("book_id") == book_id)
+        hits = len(found.collect())
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return hits, scan.metrics().apply("numOutputRows").value()
+
+    ids = sorted(r.book_id for r in books.select("book_id").collect())
+    hits, read = rows_read(ids[len(ids) // 2])
+    assert hits == 1 and 0 < read < len(ids) / 3
+    assert [rows_read(x + "-")[1] for x in ids[100:1000:100]].count(0) >= 8
+
+
 def test_full_load_is_whole_and_consistent(spark):
     path = data_dir("sf0.01")
     target = tempfile.mkdtemp(prefix="load-")
@@ -75,6 +104,8 @@ def test_full_load_is_whole_and_consistent(spark):
     assert problems == []
     report = L.read_load_extra(spark, target, "load_report")
     assert report.agg(F.sum("imported")).collect()[0][0] == counts["books"]
+    totals = L.read_load_extra(spark, target, L.TOTALS).first()
+    assert (totals["items"], totals["rejected"]) == tuple(report.agg(F.sum(F.expr("imported + duplicates + rejected")), F.sum("rejected")).first())
     assert cat.industry_identifiers.count() == LJ.build_identifiers(spark, path).count()
 
 

@@ -17,7 +17,7 @@ from folio.operators.browse import search_title_or_author
 from folio.plans import catalog_jobs as J
 from folio.plans import load as L
 from folio.plans import load_jobs as LJ
-from folio.plans.dashboard import dashboard_refresh
+from folio.plans.dashboard import DERIVED, dashboard_refresh
 from folio.sources.catalog_io import Catalog, read_catalog, resolve_root, table_path, write_catalog
 from folio.streaming import keyword_counts
 from folio.streaming.common import run_to_end
@@ -166,3 +166,11 @@ def test_dashboard_views_are_published_with_their_rows(spark, tmp_out):
     assert got["label_years"] == J.label_years(spark, path).count()
     stored = spark.read.parquet(table_path(resolve_root(spark, tmp_out), "format_share"))
     assert stored.columns == J.format_share(spark, path).columns
+
+
+def test_dashboard_summaries_equal_their_jobs(spark, tmp_out):
+    path = data_dir("sf0.01")
+    dashboard_refresh(spark, path, tmp_out)
+    version = resolve_root(spark, tmp_out)
+    for name in DERIVED:
+        assert spark.read.parquet(table_path(version, name)).collect() == getattr(J, name)(spark, path).collect(), name
