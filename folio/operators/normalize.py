@@ -40,11 +40,16 @@ def occurrences(kept: DataFrame, list_col: str, skip_empty: bool) -> DataFrame:
     return occ.where(F.col("name") != "") if skip_empty else occ
 
 
+def page_bucket() -> Column:
+    """A bucket of first occurrences: up to a hundred neighbouring pages of a topic, so that a deep topic is divided."""
+    return F.struct("first.search_ord", F.floor(F.col("first.start_index") / (100 * S.PAGE_SIZE)))
+
+
 def _dimension(occ: DataFrame, id_col: str, name_col: str, order_cols: list[str]) -> DataFrame:
     first = F.min(F.struct(*order_cols, F.col("name"))).alias("first")
     groups = occ.groupBy(collated("name").alias("_k")).agg(first)
     ordered = groups.select(F.col("first"), F.col("first.name").alias(name_col))
-    return assign_ids(ordered, ["first"], id_col, F.col("first.search_ord")).select(id_col, name_col)
+    return assign_ids(ordered, ["first"], id_col, page_bucket()).select(id_col, name_col)
 
 
 def one_per_name(dim: DataFrame, id_col: str, name_col: str) -> DataFrame:
@@ -76,21 +81,37 @@ def build_categories(kept: DataFrame) -> DataFrame:
     return _dimension(occ, "category_id", "category_name", ARRIVAL + ["list_pos"])
 
 
+FREQUENT = 100  # names that are looked up without moving their rows
+
+
+def with_ids(rows: DataFrame, dim: DataFrame, id_col: str, name_col: str) -> DataFrame:
+    """Add the id and spelling that ``dim`` has for each row's ``name``; NULL where it has none.
+
+    One name, such as ``Unknown``, can stand on a large part of all rows. A
+    frequent-item sketch finds up to ``FREQUENT`` such names. Their rows get
+    their ids from a broadcast of that many, and only the others are shuffled
+    to meet the whole dimension.
+    """
+    top = rows.agg(F.expr(f"approx_top_k(name, {FREQUENT}, {100 * FREQUENT})").alias("top"))
+    names = top.select(F.inline("top")).select(collated("item").alias("_k")).distinct()
+    dim = dim.select(collated(name_col).alias("_k"), id_col, name_col)
+    met = rows.join(F.broadcast(dim.join(F.broadcast(names), "_k", "left_semi")), collated(rows["name"]) == F.col("_k"), "left").drop("_k")
+    others = met.where(F.col(id_col).isNull()).drop(id_col, name_col)
+    others = others.join(dim, collated(others["name"]) == dim["_k"], "left").drop("_k")
+    return met.where(F.col(id_col).isNotNull()).unionByName(others)
+
+
 def build_books(kept: DataFrame, publishers: DataFrame) -> DataFrame:
     """The books table: each kept book with the id of its publisher's name group.
 
     A name over the length limit has no group and leaves ``publisher_id`` NULL.
     """
-    pubs = publishers.select(collated("publisher_name").alias("_k"), F.col("publisher_id").alias("_pid"))
-    joined = kept.join(pubs, collated(kept["publisher_name"]) == pubs["_k"], "left")
-    cols = [F.col("_pid").alias("publisher_id") if c == "publisher_id" else F.col(c)
-            for c in (f.name for f in S.BOOKS.fields)]
-    return joined.select(*cols)
+    rows = kept.drop("publisher_id").withColumnRenamed("publisher_name", "name")
+    return with_ids(rows, publishers, "publisher_id", "publisher_name").select(*[f.name for f in S.BOOKS.fields])
 
 
 def _links(occ: DataFrame, dim: DataFrame, id_col: str, name_col: str) -> DataFrame:
-    d = dim.select(collated(name_col).alias("_k"), id_col, name_col)
-    joined = occ.join(d, collated(occ["name"]) == d["_k"])
+    joined = with_ids(occ.select("book_id", "name"), dim, id_col, name_col).where(F.col(id_col).isNotNull())
     return joined.select("book_id", id_col, name_col).dropDuplicates(["book_id", id_col])
 
 

@@ -136,7 +136,7 @@ def _merge_dimension(existing: DataFrame, occ: DataFrame, id_col: str, name_col:
     groups = occ.groupBy(collated("name").alias("_k")).agg(first)
     known = existing.select(collated(name_col).alias("_k"))
     fresh = groups.join(known, "_k", "left_anti").select("first", F.col("first.name").alias(name_col))
-    added = _next_ids(fresh, existing, id_col, ["first"], F.col("first.search_ord")).select(id_col, name_col)
+    added = _next_ids(fresh, existing, id_col, ["first"], N.page_bucket()).select(id_col, name_col)
     return existing.select(id_col, name_col).unionByName(added)
 
 

@@ -153,3 +153,24 @@ def test_item_variants_keep_positions(spark):
     rows = [page(1, 3, "k", 80, [item("a"), item("b")])]
     got = scan_item_variants(pages_df(spark, rows), 1).select("start_index", "item_pos", F.col("v").isNotNull()).collect()
     assert [tuple(r) for r in got] == [(80, 0, True), (80, 1, True)]
+
+
+def test_one_name_on_half_of_all_books_is_not_shuffled(spark, tmp_out):
+    """The rows of a very frequent name get their id where they are; results are those of a plain join."""
+    n = F.col("id")
+    rows = spark.range(40_000).select(n.alias("book_id"), F.when(n % 2 == 0, "UNKNOWN").when(n % 50 == 1, None).otherwise(F.concat(F.lit("n"), n % 9000)).alias("name"))
+    rows.write.parquet(f"{tmp_out}/rows")
+    dim = spark.range(8000).select(F.col("id").alias("publisher_id"), F.when(F.col("id") == 0, "unknown").otherwise(F.concat(F.lit("N"), "id")).alias("publisher_name"))
+    dim.write.parquet(f"{tmp_out}/dim")
+    rows, dim = spark.read.parquet(f"{tmp_out}/rows"), spark.read.parquet(f"{tmp_out}/dim")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the dimension were large
+    try:
+        found = N.with_ids(rows, dim, "publisher_id", "publisher_name")
+        got = {r.book_id: r.publisher_id for r in found.collect()}
+        others = found.where("publisher_id > 0 or publisher_id is null")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == {i: 0 if i % 2 == 0 else None if i % 50 == 1 or not 0 < i % 9000 < 8000 else i % 9000 for i in range(40_000)}
+    assert others.count() == 20_000 and plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" in plan
