@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<tag>/?[a-z][a-z0-9-]*)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(?P<tag>/?[a-z][a-z0-9-]*)(?P<attributes>(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>"
     r"|<[/!?a-z][^>]*(?:>|\Z)"
     r"|(?P<text>[^<]+|<)",
     re.IGNORECASE | re.DOTALL,
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?([^\"'>]+)", re.IGNORECASE)
+NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s\"'>]+))", re.IGNORECASE)
 
-# Elements that hold others. The innermost one that is open is the place of a word.
+# Elements that hold others. The innermost one that is open is the place of a word. Any other element is a place as well
+# if its name marks it as a side part.
 PLACES = frozenset("html head body title nav header footer aside form div section article main ul ol table figure button select dialog".split())
 MAIN = frozenset(("article", "main"))
-NEVER_ASIDE = MAIN | {"html", "body"}
+EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that start a new block of text.
 BLOCKS = PLACES | frozenset("p h1 h2 h3 h4 h5 h6 li tr td th dl dt dd pre blockquote hr address figcaption caption summary details".split())
 # Elements and names of parts that never belong to the main text, for pages unlike those that weights come from.
@@ -44,29 +45,58 @@ ASIDE_NAMES = frozenset(
 )
 
 
+# The last part of longer names of comments and adverts, as in user-comments, unless a word such as "no" stands before it.
+ASIDE_ENDS = frozenset("ad ads advert adverts advertisement advertisements comment comments".split())
+NOT_ITSELF = frozenset("no has with without hide show".split())
+
+Place = tuple[str, int, str]  # name, number of the place around it, attributes
+
+
 def _names(attributes: str) -> set[str]:
     """The whole class names, id and role of an element, without numbers at their ends."""
-    return {w.rstrip("-0123456789") for value in NAMED.findall(attributes) for w in value.lower().replace("_", "-").split()}
+    values = ("".join(found) for found in NAMED.findall(attributes))
+    return {w.rstrip("-0123456789") for value in values for w in value.lower().replace("_", "-").split()}
+
 
+def _named_aside(attributes: str) -> bool:
+    for name in _names(attributes) if attributes else ():
+        parts = name.split("-")
+        if name in ASIDE_NAMES or len(parts) > 1 and parts[-1] in ASIDE_ENDS and parts[-2] not in NOT_ITSELF:
+            return True
+    return False
 
-def _side_parts(places: list[tuple[str, int, str]], n_words: list[int]) -> tuple[list[bool], list[bool]]:
-    """For each place (name, number of the place around it, attributes): is it never main text, is it marked as such?
 
-    The page's main element, its first article and what holds these are no side parts, whatever their names. Nor is a
-    form with most of the page's words, since some pages are one form.
+def _holders(places: list[Place], named: list[bool], n_words: list[int]) -> set[int]:
+    """The page's main element, its main article, and all that holds these: no side parts, whatever their names.
+
+    An article with a side part's name, such as a comment, is the main one only if it has most of the page's words.
     """
+    held = n_words[:]
+    for i in range(len(places) - 1, 0, -1):
+        held[places[i][1]] += held[i]
     first_main = next((i for i, place in enumerate(places) if place[0] == "main"), 0)
-    first_article = next((i for i, place in enumerate(places) if place[0] == "article" and i > first_main), 0)
+    articles = [i for i, place in enumerate(places) if place[0] == "article" and i > first_main]
+    main_article = next((i for i in articles if not named[i] or 2 * held[i] > held[0]), 0)
     holders = {0}
-    for i in (first_main, first_article):
+    for i in (first_main, main_article):
         while i not in holders:
             holders.add(i)
             i = places[i][1]
+    return holders
+
+
+def _side_parts(places: list[Place], n_words: list[int]) -> tuple[list[bool], list[bool]]:
+    """For each place: is it never main text, is it marked as such?
+
+    A form with most of the page's words is no side part, since some pages are one form.
+    """
+    named = [_named_aside(attributes) for _, _, attributes in places]
+    holders = _holders(places, named, n_words)
     aside, main = [False], [False]
     for i, (name, around, attributes) in enumerate(places[1:], 1):
-        named = _names(attributes) if attributes else set()
-        own = name in ASIDE or bool(named & ASIDE_NAMES) or (name == "header" or "header" in named) and not main[around]
-        aside.append(i not in holders and (aside[around] or own and name not in NEVER_ASIDE))
+        header = name == "header" or bool(attributes) and "header" in _names(attributes)
+        own = name in ASIDE or named[i] and name not in ("html", "body") or header and not main[around]
+        aside.append(i not in holders and (aside[around] or own))
         main.append(main[around] or name in MAIN)
     if any(place[0] == "form" for place in places):
         held = [0 if side else n for side, n in zip(aside, n_words, strict=True)]
@@ -77,31 +107,56 @@ def _side_parts(places: list[tuple[str, int, str]], n_words: list[int]) -> tuple
     return aside, main
 
 
+class _Open:
+    """The places that are open, from the outermost in."""
+
+    def __init__(self) -> None:
+        self.places: list[Place] = [("body", 0, "")]
+        self.stack = [0]
+        self.count: Counter[str] = Counter()
+
+    def start(self, name: str, attributes: str) -> None:
+        if name == "body":
+            self._close(1)  # the head may lack its end tag
+        elif self.count["p"] and name in BLOCKS:
+            self.end("p")  # a paragraph ends where the next block starts
+        elif name == "li" and self.count["li"] and self.places[self.stack[-1]][0] == "li":
+            self.end("li")
+        # Inside a place of another kind, elements of its name are followed too, so that its own end is found.
+        if name in PLACES or name not in EMPTY and (self.count[name] or _named_aside(attributes)):
+            self.places.append((name, self.stack[-1], attributes))
+            self.stack.append(len(self.places) - 1)
+            self.count[name] += 1
+
+    def end(self, name: str) -> None:
+        if self.count[name]:
+            self._close(next(i for i in range(len(self.stack) - 1, 0, -1) if self.places[self.stack[i]][0] == name))
+
+    def _close(self, first: int) -> None:
+        for i in self.stack[first:]:
+            self.count[self.places[i][0]] -= 1
+        del self.stack[first:]
+
+
 def tokens(html: str) -> Iterator[tuple[str, str, bool, bool]]:
     """(kind, value, inside a part that is never main text, inside a marked main text) of each tag and text."""
-    places, n_words, opened = [("body", 0, "")], [0], [0]
+    opened = _Open()
+    n_words: Counter[int] = Counter()
     listed: list[tuple[str, str, int]] = []
     for found in TOKEN.finditer(html):
-        at = opened[-1]
+        at = opened.stack[-1]
         if text := found["text"]:
             n_words[at] += len(text.split())
             listed.append(("text", text, at))
         elif tag := found["tag"]:
             tag = tag.lower()
-            name = tag.lstrip("/")
-            if name in PLACES and tag[0] != "/":
-                if name == "body":
-                    del opened[1:]  # the head may lack its end tag
-                at = len(places)
-                places.append((name, opened[-1], found["attributes"]))
-                n_words.append(0)
-                opened.append(at)
-            elif name in PLACES:
-                closed = next((i for i in range(len(opened) - 1, 0, -1) if places[opened[i]][0] == name), None)
-                if closed is not None:
-                    del opened[closed:]
+            if tag[0] == "/":
+                opened.end(tag[1:])
+            else:
+                opened.start(tag, found["attributes"])
+                at = opened.stack[-1] if tag in PLACES else at
             listed.append(("tag", tag, at))
-    aside, main = _side_parts(places, n_words)
+    aside, main = _side_parts(opened.places, [n_words[i] for i in range(len(opened.places))])
     for kind, value, at in listed:
         yield kind, value, aside[at], main[at]
 
