@@ -22,6 +22,8 @@ from folio.sources import storage
 LENGTH = 50
 GRAM = 24
 ANCHOR_BYTES = 6  # what is kept of a hash; two equal by chance only bring more text to the comparison
+STRETCH_BUCKETS = 8
+AT_ONCE = 1000
 SORTED_AT_ONCE = 300_000  # bytes in one suffix array, unless one anchor has more
 
 
@@ -112,6 +114,8 @@ def _take_copies(rows: pd.DataFrame) -> tuple[np.ndarray, pd.DataFrame]:
 
     Open are the first owners of stretches whose anchor has other stretches too.
     """
+    if rows.empty:
+        return np.empty((0, 3), np.int64), rows
     rows = rows.sort_values(["anchor", "stretch", "doc_id"], ignore_index=True)
     anchor, stretch, ids = rows["anchor"].to_numpy(), rows["stretch"].to_numpy(), rows["doc_id"].to_numpy()
     start, size = rows["start"].to_numpy(), rows["stretch"].map(len).to_numpy(np.int64)
@@ -141,9 +145,14 @@ def _trimmed(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _removed(rows: pd.DataFrame) -> pd.DataFrame:
-    """(doc_id, start, end) of the bytes to cut, from all stretches (doc_id, anchor, start, stretch) of some anchors."""
-    whole, rows = _take_copies(rows)
-    found = [whole]
+    """(doc_id, start, end) of the bytes to cut, from all stretches (doc_id, anchor, start, end, stretch) of some anchors.
+
+    Rows without a stretch are cuts that are known already.
+    """
+    known = rows["stretch"].isna()
+    found = [rows.loc[known, ["doc_id", "start", "end"]].to_numpy(np.int64)]
+    whole, rows = _take_copies(rows[~known])
+    found.append(whole)
     if len(rows):
         rows = _trimmed(rows)
     if len(rows):
@@ -168,30 +177,37 @@ def cut_repeated_strings(docs: DataFrame, bucket_bytes: int = 16_000_000) -> Dat
     end of a text and are judged on the input. A null text is empty. Rows without an id are neither cut nor compared.
     Rows that repeat an id and its text are cut alike; the texts of one id should not differ.
 
-    The work is divided into buckets of anchors, one for every `bucket_bytes` of text.
+    The work is divided into buckets of anchors, one for every `bucket_bytes` of text, and of stretches, which take more
+    room, into STRETCH_BUCKETS times as many.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = total // bucket_bytes + 1
 
     def cut_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, shared in batch[["doc_id", "text", "shared"]].itertuples(index=False):
+        """The stretches around shared anchors. Copies among AT_ONCE documents are settled here, so that of a passage
+        which very many documents have, one stretch in AT_ONCE goes on."""
+        for batch in (b.iloc[i : i + AT_ONCE] for b in batches for i in range(0, len(b), AT_ONCE)):
+            rows, owners = [], {}
+            for doc_id, text, shared in batch[["doc_id", "text", "shared"]].sort_values("doc_id").itertuples(index=False):
                 data = text.encode()
                 anchor, first = anchors(data)
                 ends = np.append(first[1:], len(data) - LENGTH + 1) + LENGTH - 1
                 kept = np.isin(anchor, np.asarray(shared, np.int64).view(np.uint64))
-                rows += [(doc_id, a, s, data[s:e]) for a, s, e in zip(anchor[kept].tolist(), first[kept].tolist(), ends[kept].tolist(), strict=True)]
-            yield pd.DataFrame(rows, columns=["doc_id", "anchor", "start", "stretch"])
+                for a, s, e in zip(anchor[kept].tolist(), first[kept].tolist(), ends[kept].tolist(), strict=True):
+                    stretch = data[s:e]
+                    copied = owners.setdefault((a, stretch), doc_id) < doc_id
+                    rows.append((doc_id, a, s, e, None if copied else stretch))
+            yield pd.DataFrame(rows, columns=["doc_id", "anchor", "start", "end", "stretch"])
 
     # Each step is written before the next, so that what it shuffled can be let go.
     path = storage.scratch_path(docs.sparkSession, "repeated-strings")
     known = docs.where("doc_id is not null")
     _shared_anchors(known, n_buckets).groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")).write.parquet(f"{path}/anchors")
     shared = docs.sparkSession.read.parquet(f"{path}/anchors")
-    stretches = known.join(shared, "doc_id").mapInPandas(cut_stretches, "doc_id long, anchor long, start long, stretch binary")
-    bucket = F.pmod("anchor", F.lit(n_buckets)).alias("bucket")
+    stretches = known.join(shared, "doc_id").mapInPandas(cut_stretches, "doc_id long, anchor long, start long, end long, stretch binary")
+    spread = F.when(F.col("stretch").isNull(), F.xxhash64("doc_id")).otherwise(F.col("anchor"))
+    bucket = F.pmod(spread, F.lit(n_buckets * STRETCH_BUCKETS)).alias("bucket")
     removed = stretches.groupBy(bucket).applyInPandas(_removed, "doc_id long, start long, end long")
     removed.write.parquet(f"{path}/removed")
     removed = docs.sparkSession.read.parquet(f"{path}/removed").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
