@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.hashing import hash_windows, sliding_min
+from folio.llm.hashing import hash_parts, hash_windows, sliding_min
 from folio.llm.suffixes import suffix_array
 from folio.sources import storage
 
@@ -116,11 +116,15 @@ def _take_copies(rows: pd.DataFrame) -> tuple[np.ndarray, pd.DataFrame]:
     """
     if rows.empty:
         return np.empty((0, 3), np.int64), rows
-    rows = rows.sort_values(["anchor", "stretch", "doc_id"], ignore_index=True)
-    anchor, stretch, ids = rows["anchor"].to_numpy(), rows["stretch"].to_numpy(), rows["doc_id"].to_numpy()
-    start, size = rows["start"].to_numpy(), rows["stretch"].map(len).to_numpy(np.int64)
+    # Stretches of one anchor are equal if their hashes are: 64 bits more than the anchor has.
+    size = rows["stretch"].map(len).to_numpy(np.int64)
+    ends = np.cumsum(size)
+    code = hash_parts(np.frombuffer(b"".join(rows["stretch"]), np.uint8), ends - size, ends)
+    order = np.lexsort((rows["doc_id"].to_numpy(), code, rows["anchor"].to_numpy()))
+    rows, code, size = rows.iloc[order], code[order], size[order]
+    anchor, ids, start = rows["anchor"].to_numpy(), rows["doc_id"].to_numpy(), rows["start"].to_numpy()
     new_anchor = np.append(True, anchor[1:] != anchor[:-1])
-    new = new_anchor | np.append(True, stretch[1:] != stretch[:-1])
+    new = new_anchor | np.append(True, code[1:] != code[:-1])
     copy = ids > np.repeat(ids[new], np.diff(np.append(np.flatnonzero(new), len(rows))))
     kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_anchor))
     several = np.repeat(kinds > 1, np.diff(np.append(np.flatnonzero(new_anchor), len(rows))))
@@ -194,10 +198,16 @@ def cut_repeated_strings(docs: DataFrame, bucket_bytes: int = 16_000_000) -> Dat
                 anchor, first = anchors(data)
                 ends = np.append(first[1:], len(data) - LENGTH + 1) + LENGTH - 1
                 kept = np.isin(anchor, np.asarray(shared, np.int64).view(np.uint64))
+                run = None  # the last cut, which the next one may go on from
                 for a, s, e in zip(anchor[kept].tolist(), first[kept].tolist(), ends[kept].tolist(), strict=True):
                     stretch = data[s:e]
-                    copied = owners.setdefault((a, stretch), doc_id) < doc_id
-                    rows.append((doc_id, a, s, e, None if copied else stretch))
+                    if owners.setdefault((a, stretch), doc_id) == doc_id:
+                        rows.append((doc_id, a, s, 0, stretch))
+                    elif run and s <= run[3]:
+                        run[3] = e
+                    else:
+                        run = [doc_id, 0, s, e, None]
+                        rows.append(run)
             yield pd.DataFrame(rows, columns=["doc_id", "anchor", "start", "end", "stretch"])
 
     # Each step is written before the next, so that what it shuffled can be let go.
