@@ -14,7 +14,7 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
     """The first n powers of a base, modulo 2**64."""
     known = _powers[base]
     if len(known) < n:
-        steps = np.full(max(n, 1 << 16), base)
+        steps = np.full(1 << max(16, n.bit_length()), base)  # more than is asked for, since slightly longer texts may follow
         steps[0] = 1
         known = _powers[base] = np.cumprod(steps)
     return known[:n]

@@ -76,37 +76,21 @@ def _shared_anchors(docs: DataFrame, n_buckets: int) -> DataFrame:
 
 def first_owners(stretches: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     """For each window of each stretch, the smallest owner of any stretch that has the same window."""
-    least = [np.full(len(s) - LENGTH + 1, owner) for s, owner in zip(stretches, owners, strict=True)]
-    joined = b"".join(stretches)
-    text: list[int] = []
-    place: list[tuple[int, int]] = []  # stretch and window that start at a symbol
-    at: list[int] = []  # the same place in `joined`
-    begin = 0
-    for k, s in enumerate(stretches):
-        text += [x + 1 for x in s]
-        text.append(0)
-        place += [(k, i) for i in range(len(s) + 1)]
-        at += range(begin, begin + len(s) + 1)
-        begin += len(s)
-    run: list[tuple[int, int]] = []
-    window = b""
-
-    def settle() -> None:
-        if len(run) > 1:
-            owner = min(owners[k] for k, _ in run)
-            for k, i in run:
-                least[k][i] = owner
-
-    for start in suffix_array(text):
-        k, i = place[start]
-        if i < len(least[k]):
-            here = joined[at[start] : at[start] + LENGTH]
-            if here != window:
-                settle()
-                run, window = [], here
-            run.append((k, i))
-    settle()
-    return least
+    size = np.array([len(s) for s in stretches])
+    data = np.frombuffer(b"".join(stretches), np.uint8)
+    # One symbol for each byte, and an end after each stretch.
+    stretch = np.repeat(np.arange(len(size)), size + 1)
+    begin = np.cumsum(size + 1) - size - 1
+    offset = np.arange(len(stretch)) - begin[stretch]
+    text = np.zeros(len(stretch), np.int64)
+    text[offset < size[stretch]] = data + np.int64(1)
+    order = np.array(suffix_array(text.tolist()))
+    order = order[(offset + LENGTH <= size[stretch])[order]]
+    windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[order - stretch[order]]
+    first = np.flatnonzero(np.append(True, (windows[1:] != windows[:-1]).any(1)))
+    least = np.empty(len(text), np.int64)
+    least[order] = np.repeat(np.minimum.reduceat(owners[stretch[order]], first), np.diff(np.append(first, len(order))))
+    return [least[a : a + n - LENGTH + 1] for a, n in zip(begin.tolist(), size.tolist(), strict=True)]
 
 
 def _take_copies(rows: pd.DataFrame) -> tuple[np.ndarray, pd.DataFrame]:
@@ -201,7 +185,7 @@ def cut_repeated_strings(docs: DataFrame, bucket_bytes: int = 16_000_000) -> Dat
                 run = None  # the last cut, which the next one may go on from
                 for a, s, e in zip(anchor[kept].tolist(), first[kept].tolist(), ends[kept].tolist(), strict=True):
                     stretch = data[s:e]
-                    if owners.setdefault((a, stretch), doc_id) == doc_id:
+                    if owners.setdefault(stretch, doc_id) == doc_id:
                         rows.append((doc_id, a, s, 0, stretch))
                     elif run and s <= run[3]:
                         run[3] = e
