@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.hashing import hash_parts, hash_windows, sliding_min
+from folio.llm.hashing import hash_windows, sliding_min
 from folio.llm.suffixes import suffix_array
 from folio.sources import storage
 
@@ -100,10 +100,10 @@ def _take_copies(rows: pd.DataFrame) -> tuple[np.ndarray, pd.DataFrame]:
     """
     if rows.empty:
         return np.empty((0, 3), np.int64), rows
-    # Stretches of one anchor are equal if their hashes are: 64 bits more than the anchor has.
+    # Stretches of one anchor are equal if their hashes are: 64 bits more than the anchor has. Python's own will do, since
+    # only this process compares them.
     size = rows["stretch"].map(len).to_numpy(np.int64)
-    ends = np.cumsum(size)
-    code = hash_parts(np.frombuffer(b"".join(rows["stretch"]), np.uint8), ends - size, ends)
+    code = np.fromiter(map(hash, rows["stretch"]), np.int64, len(rows))
     order = np.lexsort((rows["doc_id"].to_numpy(), code, rows["anchor"].to_numpy()))
     rows, code, size = rows.iloc[order], code[order], size[order]
     anchor, ids, start = rows["anchor"].to_numpy(), rows["doc_id"].to_numpy(), rows["start"].to_numpy()
