@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from folio.llm import rows
 from folio.llm.benchmark_text import mark_benchmark_text
-from folio.llm.line_chunks import remove_repeated_chunks
+from folio.llm.line_chunks import cut_into_chunks, find_repeated_chunks, remove_repeated_chunks
 from folio.llm.quality import Measures, keep_by_rules, measure_quality
 from folio.llm.shards import assign_shards, jump_hash
 
@@ -108,6 +109,26 @@ def test_passages_of_any_number_of_lines_go(docs_of, prose):
     assert got == list(without_copies(docs))
 
 
+def test_an_inserted_line_moves_only_boundaries_beside_it(docs_of, prose):
+    lines = [prose(6).replace("\n", " ") for _ in range(200)]
+    chunks = {0: set(), 1: set()}
+    docs = docs_of([(0, "\n".join(lines)), (1, "\n".join([*lines[:90], "put in", *lines[90:]]))])
+    for r in cut_into_chunks(rows.keyed(docs)).collect():
+        assert r["end"] - r["start"] == r["n_lines"]
+        chunks[r["doc_id"]].add(tuple(x["line"] for x in r["lines"][: r["n_lines"]]))
+    assert [line for c in sorted(chunks[0], key=lambda c: lines.index(c[0])) for line in c] == lines
+    assert 30 < len(chunks[0]) < 80
+    assert len(chunks[0] - chunks[1]) <= 2
+
+
+def test_a_repeated_chunk_stays_where_it_comes_first(docs_of):
+    text = "one\ntwo\nthree"
+    docs = rows.keyed(docs_of([(1, text), (2, text), (3, text)]))
+    chunks = cut_into_chunks(docs, mean_lines=2**40)
+    summary = chunks.select("doc_id", "text_hash", "start", "n_lines", F.xxhash64(F.lit(text)).alias("hash"))
+    assert sorted(r["doc_id"] for r in find_repeated_chunks(chunks, summary).collect()) == [2, 3]
+
+
 def plain_measures(text):
     words = re.findall("[^\x20\x09-\x0d]+", text or "")
     lines = [line for line in (text or "").split("\n") if re.search("[^\x20\x09-\x0d]", line)]
