@@ -16,6 +16,7 @@ from folio.sources import storage
 
 LONG_LINE = r"\A\s*+(?:\S++\s++){50}\S"  # over 50 words
 PLACE = ("doc_id", "text_hash", "start")
+FILTER_WORDS = 1 << 18  # of 64 bits each
 
 
 def _rolled(a: Column, b: Column) -> Column:
@@ -77,17 +78,27 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _maybe_in(df: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The rows of `df` whose `hash` may be in `hashes`, by a bit map that never has more than FILTER_WORDS rows."""
+    word = F.pmod(F.shiftright("hash", 6), F.lit(FILTER_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("hash", F.lit(64)).cast("int"))
+    bits = hashes.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    near = df.withColumn("word", word).join(F.broadcast(bits), "word")
+    return near.where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+
+
 def find_repeated_chunks(chunks: DataFrame, summary: DataFrame) -> DataFrame:
     """(doc_id, text_hash, start, end) of each chunk of two lines or more that an earlier place has byte for byte.
 
-    `summary` has the place and `hash` of each chunk. Only chunks whose hash repeats bring their text along. One whose
+    `summary` has the place and `hash` of each chunk. Hardly any chunks but those whose hash repeats are shuffled
+    with their text. One whose
     text differs from the first of its hash is left to the search for pairs.
     """
     place = F.struct(*PLACE)
     often = summary.where("n_lines > 1").groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     often = _written(often.where("first != last").select("hash", "first"), "repeated-hashes")
     texts = chunks.where("n_lines > 1").select(*PLACE, "end", _chunk_text().alias("chunk"))
-    texts = texts.withColumn("hash", F.xxhash64("chunk")).join(often, "hash")
+    texts = _maybe_in(texts.withColumn("hash", F.xxhash64("chunk")), often).join(often, "hash")
     texts = _written(texts.withColumn("is_first", place == F.col("first")).drop("first"), "repeated-chunks")
     firsts = texts.where("is_first").groupBy("hash").agg(F.first("chunk").alias("first_chunk"))
     copies = texts.where("not is_first").join(firsts, "hash").where("chunk = first_chunk")
