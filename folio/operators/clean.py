@@ -265,9 +265,11 @@ def parse_items(validated: DataFrame) -> DataFrame:
 ARRIVAL = ["search_ord", "start_index", "item_pos"]
 
 
-def dedupe(parsed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def dedupe(parsed: DataFrame, columns: list[str] | None = None, keys: tuple[str, ...] = ("book_id",)) -> DataFrame:
     """One row per volume id: the parsed row of its first valid arrival, and its copy count.
 
+    For items of several runs, ``keys`` has ``load_id`` as well.
+
     ``columns`` names the parsed columns the caller needs (default: all);
     only those are sorted and shuffled.
 
@@ -275,10 +277,10 @@ def dedupe(parsed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     ordinary aggregate, so each map task combines its copies of a volume
     before the shuffle and a very frequent volume costs one row per task.
     """
-    payload = [c for c in columns or parsed.columns if c not in ("book_id", *ARRIVAL)]
+    payload = [c for c in columns or parsed.columns if c not in (*keys, *ARRIVAL)]
     first = F.min(F.struct(*ARRIVAL, *payload)).alias("w")
-    agg = parsed.groupBy("book_id").agg(first, F.count(F.lit(1)).alias("copies"))
-    return agg.select("book_id", "copies", *[F.col(f"w.{c}").alias(c) for c in ARRIVAL + payload])
+    agg = parsed.groupBy(*keys).agg(first, F.count(F.lit(1)).alias("copies"))
+    return agg.select(*keys, "copies", *[F.col(f"w.{c}").alias(c) for c in ARRIVAL + payload])
 
 
 def dedupe_items(kept: DataFrame) -> DataFrame:

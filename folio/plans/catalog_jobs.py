@@ -15,6 +15,7 @@ from folio.operators import browse as B
 from folio.operators import classify as C
 from folio.operators import graph as G
 from folio.operators import integrity as I
+from folio.operators import relations as REL
 from folio.operators import reports as R
 from folio.operators import search as S
 from folio.operators import similarity as SIM
@@ -304,3 +305,8 @@ def classifier_holdout_accuracy(spark: SparkSession, path: str) -> DataFrame:
     """Held-out accuracy of the category classifier (train on ids ending in a letter, '-' or '_')."""
     cat = read_catalog(spark, path)
     return C.holdout_accuracy(cat.books, cat.categories, cat.book_categories)
+
+
+def publisher_ties(spark: SparkSession, path: str, over: int = 1) -> DataFrame:
+    """Pairs of publishers that have several authors in common."""
+    return REL.publisher_ties(read_catalog(spark, path), over)

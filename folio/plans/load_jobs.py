@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import clean as C
+from folio.operators import history as H
 from folio.operators import normalize as N
 from folio.operators import runs as R
 from folio.plans import load as L
@@ -149,6 +150,29 @@ def price_rating_changes(spark: SparkSession, path: str, from_load: int = 1, to_
     return R.price_rating_changes(_kept(spark, path, from_load, *columns), _kept(spark, path, to_load, *columns))
 
 
+def _all_pages(spark: SparkSession, path: str) -> DataFrame:
+    return read_pages(spark, path).unionByName(read_pages(spark, path, "update_pages"))
+
+
+def vanished_books(spark: SparkSession, path: str) -> DataFrame:
+    """Books that the source no longer returns, as candidates for removal."""
+    return H.vanished_books(read_pages(spark, path))
+
+
+def source_fields(spark: SparkSession, path: str) -> DataFrame:
+    """The fields of the source's items in each run, with their JSON types."""
+    return H.source_fields(spark, _all_pages(spark, path))
+
+
+def catalog_history(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Store every version that each book had over all runs, and list them with what changed."""
+    target = _target(spark, target, "history")
+    H.extend_history(spark, target, _all_pages(spark, path))
+    return H.read_history(spark, target).select(
+        "book_id", "version", "from_load", "to_load", "changed", "publisher_name", "amount_retailPrice",
+        "currencyCode_retailPrice", "averageRating", "ratingsCount")
+
+
 def catalog_load(spark: SparkSession, path: str, load_id: int = 1, target: str | None = None) -> DataFrame:
     """Load one run into a new catalog version; returns rows written per table."""
     target = target or storage.scratch_path(spark, "catalog")

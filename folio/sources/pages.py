@@ -70,8 +70,8 @@ def parsed_object(body: Column) -> Column:
     return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
-def effective_pages(pages: DataFrame, load_id: int) -> DataFrame:
-    """The copy of each page of a run that the load uses.
+def effective_pages(pages: DataFrame, load_id: int | None) -> DataFrame:
+    """The copy of each page of a run that the load uses; without ``load_id``, of every run.
 
     Among a page's attempts with status 200 whose body is a JSON object, the
     latest by ``fetched_at`` then ``fetch_id``; identical landed copies
@@ -79,26 +79,33 @@ def effective_pages(pages: DataFrame, load_id: int) -> DataFrame:
     column ``doc``. Unusable copies rank last and leave after the ranking, so
     no filter on ``doc`` makes Spark parse a body a second time.
     """
-    candidates = pages.where(
-        (F.col("load_id") == load_id) & (F.col("http_status") == 200) & F.col("body").isNotNull()
-    )
+    candidates = pages.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+    page = ["search_ord", "start_index"]
+    if load_id is None:
+        page.append("load_id")
+    else:
+        candidates = candidates.where(F.col("load_id") == load_id)
     docs = candidates.repartition("search_ord", "start_index").select(
         "load_id", "fetch_id", "search_ord", "search_key", "start_index", "fetched_at",
         parsed_object(F.col("body")).alias("doc"),
     )
-    w = Window.partitionBy("search_ord", "start_index").orderBy(
+    w = Window.partitionBy(*page).orderBy(
         F.col("doc").isNull(), F.desc("fetched_at"), F.desc("fetch_id"))
     first = docs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
     return first.where(F.col("doc").isNotNull()).drop("_rank")
 
 
-def scan_item_variants(pages: DataFrame, load_id: int) -> DataFrame:
-    """Items of the effective pages of a run, as VARIANT values with their position."""
-    eff = effective_pages(pages, load_id)
+def scan_item_variants(pages: DataFrame, load_id: int | None) -> DataFrame:
+    """Items of the effective pages of a run, or of all runs, as VARIANT values with their position."""
+    return items_of(effective_pages(pages, load_id))
+
+
+def items_of(eff: DataFrame, *keep: str) -> DataFrame:
+    """The items of effective pages; ``keep`` names further page columns to carry along."""
     items = F.try_variant_get("doc", "$.items", "array<variant>")
     return eff.select(
         F.col("load_id").cast("int").alias("load_id"), "search_ord", "search_key",
-        "start_index", F.posexplode(items).alias("item_pos", "v"),
+        "start_index", *keep, F.posexplode(items).alias("item_pos", "v"),
     ).withColumn("item_pos", F.col("item_pos").cast("int"))
 
 

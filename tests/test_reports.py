@@ -6,6 +6,7 @@ import pytest
 from oracle import data_dir, diff, duck, rows_of_duck, rows_of_spark, same_multiset
 
 from folio.operators import integrity as I
+from folio.operators import relations as REL
 from folio.operators import reports as R
 from folio.operators import search as S
 from folio.plans import catalog_jobs as J
@@ -19,6 +20,7 @@ CASES = [
     (J.isbn_check, I.ISBN_CHECK_SQL),
     (J.isbn_conflicts, I.ISBN_CONFLICTS_SQL),
     (J.check_catalog, I.CHECK_CATALOG_SQL),
+    (J.publisher_ties, REL.PUBLISHER_TIES_SQL),
     (J.keyword_popularity, S.KEYWORD_POPULARITY_SQL),
     (J.batch_keyword_search, S.BATCH_KEYWORD_SEARCH_SQL),
 ]
