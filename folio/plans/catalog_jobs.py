@@ -13,6 +13,7 @@ from folio import schemas
 from folio.operators import analyses as A
 from folio.operators import browse as B
 from folio.operators import classify as C
+from folio.operators import corrections as COR
 from folio.operators import graph as G
 from folio.operators import integrity as I
 from folio.operators import relations as REL
@@ -310,3 +311,8 @@ def classifier_holdout_accuracy(spark: SparkSession, path: str) -> DataFrame:
 def publisher_ties(spark: SparkSession, path: str, over: int = 1) -> DataFrame:
     """Pairs of publishers that have several authors in common."""
     return REL.publisher_ties(read_catalog(spark, path), over)
+
+
+def search_corrections(spark: SparkSession, path: str) -> DataFrame:
+    """A correction for every searched word that no title contains."""
+    return COR.search_corrections(_log(spark, path), read_catalog(spark, path).books)

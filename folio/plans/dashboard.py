@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folio.operators import summaries as M
 from folio.plans import catalog_jobs as J
+from folio.plans import load as L
 from folio.sources import storage
 from folio.sources.catalog_io import resolve_root, table_path, write_tables
+from folio.sources.pages import read_pages
 
 #: Views computed from the catalog.
 ANALYSES = (
@@ -54,6 +58,20 @@ DERIVED = {
 }
 
 
+def dashboard_views(spark: SparkSession, state: str | None = None) -> dict[str, Callable[[str], DataFrame]]:
+    """Each view as a function of the version folder it is written to, by name, in an order in which they can be written.
+
+    Analyses read the catalog at ``state``, or the one in the version folder itself.
+    """
+    def analysed(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[str], DataFrame]:
+        return lambda version: job(spark, state or version)
+
+    def derived(step: Callable[[DataFrame], DataFrame], source: str) -> Callable[[str], DataFrame]:
+        return lambda version: step(spark.read.parquet(table_path(version, source)))
+
+    return {job.__name__: analysed(job) for job in ANALYSES} | {name: derived(*how) for name, how in DERIVED.items()}
+
+
 def dashboard_refresh(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Publish each dashboard view under ``target`` as a table named after its job; returns rows per view.
 
@@ -62,13 +80,50 @@ def dashboard_refresh(spark: SparkSession, path: str, target: str | None = None)
     computed once: its summary reads what was written for it.
     """
     target = target or storage.scratch_path(spark, "dashboard")
-    state = resolve_root(spark, path)
-    views = {job.__name__: job(spark, state) for job in ANALYSES}
-
-    def derived(step: Callable[[DataFrame], DataFrame], source: str) -> Callable[[str], DataFrame]:
-        return lambda version: step(spark.read.parquet(table_path(version, source)))
-
-    views |= {name: derived(*how) for name, how in DERIVED.items()}
+    views = dashboard_views(spark, resolve_root(spark, path))
     version, _ = write_tables(spark, {}, target, extra=views)
     counts = [(name, spark.read.parquet(table_path(version, name)).count()) for name in views]
     return spark.createDataFrame(counts, "view string, row_count bigint")
+
+
+def view_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: how many rows ``after`` has, how many of them are new, and how many of ``before`` are gone.
+
+    Rows are equal if all columns are, NULL included; repeated rows count as often as they occur.
+    """
+    sides = before.withColumn("_now", F.lit(0)).unionByName(after.withColumn("_now", F.lit(1)))
+    rows = sides.groupBy(*after.columns).agg(F.sum("_now").alias("now"), F.sum(1 - F.col("_now")).alias("then"))
+    more = F.col("now") - F.col("then")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return rows.select("now", more.alias("more")).agg(
+        total("now").alias("row_count"), total(F.greatest("more", F.lit(0))).alias("added"),
+        total(F.greatest(-F.col("more"), F.lit(0))).alias("removed"))
+
+
+def nightly_update(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Merge the runs of ``update_pages`` into the catalog, publish it with all its views, and count changes per view.
+
+    The first run under ``target`` starts from the catalog stored at ``path``, which stays as it is; later ones go on
+    from what was published last and skip runs already merged. The seven tables, the quarantine and the views appear
+    as one committed version, so a reader never sees views of another catalog.
+    """
+    target = target or storage.scratch_path(spark, "nightly")
+    if storage.committed_versions(spark, target):
+        current = views_before = resolve_root(spark, target)
+    else:
+        current = resolve_root(spark, path)
+        shown = storage.scratch_path(spark, "views-before")
+        dashboard_refresh(spark, current, shown)
+        views_before = resolve_root(spark, shown)
+    merged = storage.scratch_path(spark, "merged-catalog")
+    L.refresh_catalog(spark, merged, read_pages(spark, path, "update_pages"), source=current)
+    stored = L.read_stored(spark, merged, current)
+    views = dashboard_views(spark)
+    record = {L.VERSIONS: stored.versions, L.RUNS: stored.runs, L.QUARANTINE: stored.quarantine}
+    version, _ = write_tables(spark, stored.catalog.tables(), target, extra=record | views)
+
+    def changes(name: str) -> DataFrame:
+        before, after = (spark.read.parquet(table_path(at, name)) for at in (views_before, version))
+        return view_changes(before, after).select(F.lit(name).alias("view"), "*")
+
+    return reduce(DataFrame.unionByName, [changes(name) for name in views])

@@ -17,7 +17,7 @@ from folio.operators.browse import search_title_or_author
 from folio.plans import catalog_jobs as J
 from folio.plans import load as L
 from folio.plans import load_jobs as LJ
-from folio.plans.dashboard import DERIVED, dashboard_refresh
+from folio.plans.dashboard import DERIVED, dashboard_refresh, nightly_update, view_changes
 from folio.sources.catalog_io import Catalog, read_catalog, resolve_root, table_path, write_catalog
 from folio.streaming import keyword_counts
 from folio.streaming.common import run_to_end
@@ -174,3 +174,23 @@ def test_dashboard_summaries_equal_their_jobs(spark, tmp_out):
     version = resolve_root(spark, tmp_out)
     for name in DERIVED:
         assert spark.read.parquet(table_path(version, name)).collect() == getattr(J, name)(spark, path).collect(), name
+
+
+def test_view_changes_count_repeated_rows(spark):
+    rows = lambda *values: spark.createDataFrame([(v, [v or 0]) for v in values], "a int, b array<int>")
+    assert tuple(view_changes(rows(1, 1, None, 2), rows(1, None, None, 3)).first()) == (4, 2, 2)
+    assert tuple(view_changes(rows(1).limit(0), rows(1).limit(0)).first()) == (0, 0, 0)
+
+
+def test_nightly_update_publishes_catalog_and_views_together(spark, tmp_out):
+    path = data_dir("sf0.001")
+    first = {r.view: r for r in nightly_update(spark, path, tmp_out).collect()}
+    assert len(first) == 34
+    before, after = read_catalog(spark, path).books, read_catalog(spark, tmp_out).books
+    assert first["label_years"].row_count == after.count()
+    assert after.count() - before.count() == first["label_years"].added - first["label_years"].removed > 0
+    version = resolve_root(spark, tmp_out)
+    assert spark.read.parquet(table_path(version, "format_share")).collect() == J.format_share(spark, version).collect()
+    assert spark.read.parquet(table_path(version, "quarantine")).where("reject_reason is null").count() == 0
+    again = nightly_update(spark, path, tmp_out).collect()
+    assert {(r.view, r.row_count, 0, 0) for r in first.values()} == {tuple(r) for r in again}
