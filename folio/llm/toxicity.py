@@ -160,11 +160,16 @@ def _calibrated(model: ToxicityModel, margins: np.ndarray, toxic: np.ndarray, we
     return ToxicityModel(model.triples, model.bias, float(max(w[0], 1e-3)), float(w[1]))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, n_toxic: int = 4000, n_clean: int = 8000, rounds: int = 3) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, n_toxic: int = 4000, n_clean: int = 8000, rounds: int = 3,
+    n_telling: int = 500, n_plain: int = 4000,
+) -> ToxicityModel:
     """Learn from at most `n_toxic` toxic and `n_clean` other documents, chosen by a hash of `doc_id`.
 
-    `docs` has `doc_id` and `text`, `labels` has `doc_id` and `toxic` (1, 0 or null, which teaches nothing). Without
-    examples of both kinds the model calls every text clean.
+    `docs` has `doc_id` and `text`, `labels` has `doc_id` and `toxic` (1, 0 or null, which teaches nothing). Training
+    starts from at most `n_telling` words that toxic documents have much more often than others, and `n_plain` words of
+    clean ones, chosen by a hash. Without examples of both kinds, or without a telling word, the model calls every text
+    clean.
     """
     spark = docs.sparkSession
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
@@ -184,8 +189,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, n_toxic: int = 4000, n_cl
     expected = share * (F.col("in_toxic") + F.col("in_clean"))
     surplus = (F.col("in_toxic") - expected) / F.sqrt(expected)  # in standard deviations
     telling = words.where("in_toxic >= 3").withColumn("surplus", surplus).where("surplus > 4")
-    telling = telling.orderBy(F.col("surplus").desc(), "word").limit(500)
-    plain = words.where("in_clean > 0").orderBy(F.xxhash64("word"), "word").limit(4000)
+    telling = telling.orderBy(F.col("surplus").desc(), "word").limit(n_telling)
+    plain = words.where("in_clean > 0").orderBy(F.xxhash64("word"), "word").limit(n_plain)
     unsigned = lambda rows: [s for x in rows.collect() if (s := symbols(x["word"]).replace(b"\0", b""))]
     positive, negative = unsigned(telling), unsigned(plain)
     if not positive or not negative:
