@@ -10,8 +10,10 @@ from collections import Counter
 import pytest
 from oracle import data_dir, rows_of_spark
 from pagekit import body, item, page, pages_df, topics_df
+from pyspark.sql import functions as F
 
 from folio import schemas
+from folio.operators import ranking
 from folio.operators import search as S
 from folio.operators.browse import search_title_or_author
 from folio.plans import catalog_jobs as J
@@ -62,6 +64,23 @@ def test_ranked_search_equals_brute_force(spark):
     assert all(abs(got[k] - want[k]) < 2e-6 for k in want)
 
 
+@pytest.mark.parametrize(("size", "cells"), [(10_000, 4_000_000), (150, 1)])
+def test_each_block_passes_on_the_best_books_only(spark, monkeypatch, size, cells):
+    monkeypatch.setattr(ranking, "BOOKS", size)
+    monkeypatch.setattr(ranking, "SEARCHES", 1)
+    monkeypatch.setattr(ranking, "CELLS", cells)
+    words = {f"b{i:03}": ["tea"] * (i % 5) + ["pot"] * (i % 3 == 0) + ["x"] * (i % 7 + 1) for i in range(600)}
+    docs = spark.createDataFrame(list(words.items()), "book_id string, ws array<string>")
+    asked = {"pot tea": [("pot", 1.5), ("tea", 0.25)], "tea": [("tea", 0.25)], "x": [("x", 1e-9)]}
+    searches = spark.createDataFrame(list(asked.items()), "query string, words array<struct<word string, rarity double>>")
+    found = ranking.best_of_blocks(searches, docs, F.lit(3), F.lit(600), F.lit(4.0), 10).collect()
+    assert len(found) <= 3 * 10 * (600 // size + 1)
+    for query, ws in asked.items():
+        scores = [(-round(sum(r * 2.2 * b.count(w) / (b.count(w) + 0.3 + 0.9 * len(b) / 4) for w, r in ws), 6), book_id)
+                  for book_id, b in words.items() if any(w in b for w, _ in ws)]
+        assert sorted((-r.score, r.book_id) for r in found if r.query == query)[:10] == sorted(scores)[:10]
+
+
 def test_topic_suggestions(spark):
     books = books_df(spark, [{"book_id": "a", "book_title": "Learning Python"}])
     log = log_df(spark, [
