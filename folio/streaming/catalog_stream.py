@@ -60,23 +60,24 @@ REJECT = T.StructType([
 ])
 
 
-def validated_items(pages: DataFrame) -> DataFrame:
-    """Items of the usable copies among landed pages, each with its verdict."""
-    usable = (
-        pages.where((F.col("http_status") == 200) & F.col("body").isNotNull())
-        .select(*PAGE, *RANK, "search_key", parsed_object(F.col("body")).alias("doc"))
-    )
-    items = usable.select(
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Landed pages with their parsed bodies as ``doc``: NULL unless the status is 200 and the body a JSON object."""
+    doc = F.when(F.col("http_status") == 200, parsed_object(F.col("body")))
+    return pages.select(*PAGE, *RANK, "search_key", doc.alias("doc"))
+
+
+def validated_items(parsed: DataFrame) -> DataFrame:
+    """Items of the usable copies among parsed pages, each with its verdict."""
+    items = parsed.select(
         *PAGE, *RANK, "search_key",
         F.posexplode(F.try_variant_get("doc", "$.items", "array<variant>")).alias("item_pos", "v"),
     )
     return C.validate(items.withColumn("item_pos", F.col("item_pos").cast("int")))
 
 
-def usable_copies(pages: DataFrame) -> DataFrame:
-    """Key and fetch rank of the status-200 copies whose body is a JSON object."""
-    ok = pages.where((F.col("http_status") == 200) & parsed_object(F.col("body")).isNotNull())
-    return ok.select(*[f.name for f in COPY.fields])
+def usable_copies(parsed: DataFrame) -> DataFrame:
+    """Key and fetch rank of the copies with a usable body."""
+    return parsed.where(F.col("doc").isNotNull()).select(*[f.name for f in COPY.fields])
 
 
 def current_copies(copies: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def start(
             return rows.drop("batch", "bucket").join(keys, key, "left_semi")
 
         with storage.staging(session, out) as stage:
-            landed = stage("landed", batch.dropDuplicates(["fetch_id"]))
+            landed = stage("landed", parsed_pages(batch.dropDuplicates(["fetch_id"])))
             validated = stage("validated", validated_items(landed))
             valid = stage("valid", conform(C.parse(validated, keep=RANK), ITEM))
             store(usable_copies(landed), "copies", PAGE)
