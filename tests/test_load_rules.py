@@ -174,3 +174,17 @@ def test_one_name_on_half_of_all_books_is_not_shuffled(spark, tmp_out):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert got == {i: 0 if i % 2 == 0 else None if i % 50 == 1 or not 0 < i % 9000 < 8000 else i % 9000 for i in range(40_000)}
     assert others.count() == 20_000 and plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" in plan
+
+
+def test_fields_of_opened_objects_are_judged_by_their_own_type(spark):
+    """Each item is made up, with one field of another JSON type, null or missing."""
+    cases = {
+        '{"id": "a", "volumeInfo": "x"}': "shape", '{"id": "a", "volumeInfo": null}': None, '{"id": "a"}': None,
+        '{"id": "a", "volumeInfo": {"imageLinks": []}}': "shape", '{"id": "a", "volumeInfo": {"imageLinks": {}}}': None,
+        '{"id": "a", "volumeInfo": {"authors": {}}}': "shape", '{"id": "a", "volumeInfo": {"authors": null}}': None,
+        '{"id": "a", "saleInfo": {"listPrice": 3}}': "shape", '{"id": "a", "saleInfo": {"listPrice": {"amount": "3"}}}': "shape",
+        "[]": "shape", "null": "shape", "{}": "no_id",
+    }
+    items = spark.createDataFrame([("k", t) for t in cases], "search_key string, t string").withColumn("v", F.parse_json("t"))
+    assert set(C.OPENED.values()) <= set(C.opened(items).columns)
+    assert {r.t: r.reject_reason for r in C.validate(items).collect()} == cases
