@@ -11,6 +11,8 @@ import re
 from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
+from string import punctuation as PUNCTUATION
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -20,6 +22,21 @@ WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 WORDS = re.compile(f"[^{WHITE_SPACE}]+")
 # A byte-level tokenizer gives one space to the word behind it and the rest of a longer gap to itself.
 SPACED_WORDS = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
+# Words that neither kind of tokenizer splits before it merges; normalizing changes nothing but their case.
+LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+def byte_characters() -> np.ndarray:
+    """The character that stands for each byte in byte-level models; a line feed keeps its own, to part words.
+
+    Bytes that are no printable Latin-1 character are numbered from 256 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return np.array([b if b in printable or b == 10 else 256 + others.index(b) for b in range(256)], "<u4")
+
+
+BYTE_CHARACTERS = byte_characters()
 
 
 class ChunkEncoder:
@@ -33,23 +50,44 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.chunks = SPACED_WORDS if keeps_spaces else WORDS
+        self.model = self.tokenizer.model
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str if normalizer else str
+        self.lowers = normal("A") == "a"
+        letters = " " * keeps_spaces + "".join(c for c in map(chr, range(256)) if LETTERS.fullmatch(c) and c != " ")
+        pieces = splitter.pre_tokenize_str(normal(letters)) if splitter else []
+        self.merges_letters = [p for p, _ in pieces] == [self._spelled(letters)]
         self.memory = memory
         self.known: dict[str, bytes] = {}
-        self.marks = dict(zip(".,", self._encoded([".", ","]), strict=True))
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        """The ids of any texts, one at a time: batches would start threads, which cost more than they save here."""
+        found = (self.tokenizer.encode(t, add_special_tokens=False) for t in texts)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _learn(self, new: list[str]) -> dict[str, bytes]:
-        """The ids of new chunks. A full stop or comma behind a letter is a token of its own."""
-        ends = {c: c[:-1] for c in new if c[-1] in ".," and c[-2:-1].isalpha()}
-        bare = list({c for c in (ends.get(c, c) for c in new) if c not in self.known})
-        found = dict(zip(bare, self._encoded(bare), strict=True))
+    def _spelled(self, words: str) -> str:
+        data = (words.lower() if self.lowers else words).encode()
+        return BYTE_CHARACTERS[np.frombuffer(data, np.uint8)].tobytes().decode("utf-32-le")
+
+    def _merged(self, words: list[str]) -> list[bytes]:
+        """The ids of words of `LETTERS`, from the tokenizer's model alone: nothing is left to split or normalize."""
+        found = list(map(self.model.tokenize, self._spelled("\n".join(words)).split("\n") if words else []))
+        data = np.array([t.id for tokens in found for t in tokens], "<u4").tobytes()
+        ends = np.cumsum([0, *(4 * len(tokens) for tokens in found)]).tolist()
+        return [data[a:b] for a, b in pairwise(ends)]
+
+    def _learn(self, new: set[str]) -> dict[str, bytes]:
+        """The ids of new chunks. Punctuation that ends a chunk behind a letter is split from it by the tokenizers too."""
+        ends = {c: word for c in new if c[-1] in PUNCTUATION and (word := c.rstrip(PUNCTUATION))[-1:].isalpha()}
+        parts = {*ends.values(), *(c[len(word):] for c, word in ends.items())}
+        bare = new.difference(ends) | parts.difference(self.known)
+        words = list(filter(LETTERS.fullmatch, bare)) if self.merges_letters else []
+        found = dict(zip(words, self._merged(words), strict=True))
+        others = list(bare.difference(found))
+        found.update(zip(others, self._encoded(others), strict=True))
         for c, word in ends.items():
-            found[c] = (found.get(word) or self.known[word]) + self.marks[c[-1]]
-        if len(self.known) < self.memory:
-            self.known.update(found)
+            mark = c[len(word):]
+            found[c] = (found.get(word) or self.known[word]) + (found.get(mark) or self.known[mark])
         return found
 
     def encode(self, texts: list[str], at_once: int = 1_000_000) -> Iterator[bytes]:
@@ -64,17 +102,19 @@ class ChunkEncoder:
                 yield from self._together(texts[start:end])
                 start, size = end, 0
 
-    def _together(self, texts: list[str]) -> Iterator[bytes]:
+    def _together(self, texts: list[str]) -> list[bytes]:
         whole = {i for i, text in enumerate(texts) if any(s in text for s in self.special)}
         split = [[] if i in whole else self.chunks.findall(text) for i, text in enumerate(texts)]
-        new = {c for chunks in split for c in chunks if c not in self.known}
-        known = self.known
-        if new:
-            found = self._learn(list(new))
-            if not new <= known.keys():
-                known = ChainMap(found, known)
-        for i, chunks in enumerate(split):
-            yield self._encoded([texts[i]])[0] if i in whole else b"".join(map(known.__getitem__, chunks))
+        full = len(self.known) >= self.memory
+        found = self._learn(set().union(*split).difference(self.known))
+        self.known.update(found)
+        ids = [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
+        for i in whole:
+            ids[i] = self._encoded([texts[i]])[0]
+        if full:
+            for c in found:
+                del self.known[c]
+        return ids
 
 
 @lru_cache(maxsize=2)

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
 
 from folio.llm.encoding import ChunkEncoder
 from folio.llm.packing import OpenWindows, pack_documents
@@ -27,6 +28,29 @@ def test_ids_are_those_of_the_whole_text(tokenizers, prose, name, keeps_spaces,
         assert np.frombuffer(ids, "<u4").tolist() == direct.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize(("name", "keeps_spaces"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_plain_words_need_only_the_model(tokenizers, monkeypatch, name, keeps_spaces):
+    path = os.path.join(tokenizers, name)
+    words = ["Ärger", "naïve", "ÿß", "WORD", "it", "øre"]
+    text = " ".join([*words, *(w + end for w in words for end in (".", ",", "!!", "'", ").", "s'"))])
+    want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    slow = []
+    encoder = ChunkEncoder(path, keeps_spaces, memory=10)
+    encoded = encoder._encoded
+    monkeypatch.setattr(encoder, "_encoded", lambda texts: slow.extend(texts) or encoded(texts))
+    for _ in range(2):
+        assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == want
+    assert {*slow} == {".", ",", "!!", "'", ")."} and len(encoder.known) < 100
+
+
+def test_another_kind_of_tokenizer_splits_words_itself(tokenizers, tmp_path):
+    own = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    own.pre_tokenizer = Sequence([Split("e", "isolated"), ByteLevel(add_prefix_space=False)])
+    own.save(str(tmp_path / "own.json"))
+    ids = next(ChunkEncoder(str(tmp_path / "own.json"), True).encode(["where there"]))
+    assert np.frombuffer(ids, "<u4").tolist() == own.encode("where there").ids
+
+
 def expected_ids(tokenizers, name, text, end):
     ids = Tokenizer.from_file(os.path.join(tokenizers, name)).encode(text or "", add_special_tokens=False).ids
     return [*ids, end]
