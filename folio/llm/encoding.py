@@ -8,7 +8,6 @@ distinct chunk once is several times faster than encoding running text.
 from __future__ import annotations
 
 import re
-from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
