@@ -68,8 +68,8 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
 
 def validated_items(parsed: DataFrame) -> DataFrame:
     """Items of the usable copies among parsed pages, each with its verdict."""
-    items = parsed.select(
-        *PAGE, *RANK, "search_key",
+    items = parsed.withColumn("odd_page", C.has_odd_type(F.col("doc"))).select(
+        *PAGE, *RANK, "search_key", "odd_page",
         F.posexplode(F.try_variant_get("doc", "$.items", "array<variant>")).alias("item_pos", "v"),
     )
     return C.validate(items.withColumn("item_pos", F.col("item_pos").cast("int")))

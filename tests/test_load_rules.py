@@ -188,3 +188,25 @@ def test_fields_of_opened_objects_are_judged_by_their_own_type(spark):
     items = spark.createDataFrame([("k", t) for t in cases], "search_key string, t string").withColumn("v", F.parse_json("t"))
     assert set(C.OPENED.values()) <= set(C.opened(items).columns)
     assert {r.t: r.reject_reason for r in C.validate(items).collect()} == cases
+
+
+def test_loads_store_valid_items_as_columns_and_only_rejected_ones_as_json(spark):
+    """The pages are made up; the second has valid items beside one of a wrong type and some that share its field names."""
+    wrong = item("w", extra_vi={"pageCount": "many"})
+    rows = [
+        page(1, 0, "k", 0, [item("a", authors=["A"], extra_vi={"averageRating": 4.5}), item("b", extra_vi={"averageRating": 4}), item("")]),
+        page(2, 0, "k", 40, [wrong, item("c", authors=["B", "C"]), item("d", extra_vi={"other": {"title": 1}}), item("e", authors=["D", None])]),
+        page(3, 0, "k", 80, raw='{"items": [null, {"id": "f", "volumeInfo": {"averageRating": 1e60}}, {"id": "g", "volumeInfo": {"industryIdentifiers": [null]}}]}'),
+        page(4, 0, "k", 120, raw='{"items": [{"id": "h", "saleInfo": {"listPrice": {"amount": 123456789012345678901234567890}}}]}'),
+        page(5, 0, "k", 160, raw='{"items": [{"id": "i", "volumeInfo": {"title": "t"}}, {"id": "j", "volumeInfo": {"title": 5}}]}'),
+    ]
+    items = scan_item_variants(pages_df(spark, rows), 1)
+    settled, validated = C.settle(items), C.validate(items)
+    assert not any("variant" in kind for _, kind in settled.dtypes)
+    assert {r.item is None for r in C.accepted(settled).select("book_id").join(settled, "book_id").collect()} == {True}
+    for got, expected in ((C.accepted(settled), C.parse(validated)), (C.rejected(settled), C.quarantine(validated))):
+        assert sorted(map(repr, got.select(*expected.columns).collect())) == sorted(map(repr, expected.collect()))
+    assert [r.book_id for r in C.accepted(settled).orderBy("book_id").collect()] == ["a", "b", "c", "d", "i"]
+    assert {(r.start_index, r.item_pos): r.reject_reason for r in C.rejected(settled).collect()} == {
+        (0, 2): "no_id", (40, 0): "shape", (40, 3): "null_element", (80, 0): "shape", (80, 1): "overflow", (80, 2): "shape",
+        (120, 0): "overflow", (160, 1): "shape"}
